@@ -9,9 +9,11 @@ across executors.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -45,6 +47,10 @@ def anchor_hrefs(html: str | None) -> list[str] | None:
     return parser.hrefs
 
 
+# Ship this module's code with the UDFs so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(ArrayType(StringType()))
 def _hrefs_udf(pages: pd.Series) -> pd.Series:
     return pages.map(anchor_hrefs)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import re
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -31,6 +33,10 @@ def name_tokens(name: str | None) -> list[str] | None:
     return sorted(set(norm.split()))
 
 
+# Ship this module's code with the UDFs so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(StringType())
 def _normalize_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_name)
