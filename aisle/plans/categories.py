@@ -33,6 +33,30 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.size("_p").alias("depth")))
 
 
+# Reference results in DuckDB SQL over the input tables.
+DANGLING_CATEGORY_PARENTS_SQL = """
+SELECT category_id, parent_id
+FROM stored_categories s
+WHERE parent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_categories p WHERE p.category_id = s.parent_id)
+"""
+
+STORED_LEVEL_MISMATCH_SQL = """
+WITH RECURSIVE chain(category_id, depth) AS (
+    SELECT category_id, 1 FROM stored_categories WHERE parent_id IS NULL
+    UNION ALL
+    SELECT s.category_id, chain.depth + 1
+    FROM stored_categories s JOIN chain ON s.parent_id = chain.category_id
+)
+SELECT s.category_id, s.level, CAST(d.depth AS INTEGER) AS chain_depth,
+       CASE WHEN d.depth IS NULL THEN 'broken' ELSE 'mismatch' END AS issue
+FROM stored_categories s
+LEFT JOIN (SELECT category_id, min(depth) AS depth FROM chain GROUP BY category_id) d
+       USING (category_id)
+WHERE d.depth IS NULL OR d.depth <> s.level
+"""
+
+
 def category_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node row: how many rows and leaf rows lie below it."""
     nodes = taxonomy_nodes(spark, data_dir).select("ord", "id", "is_leaf")

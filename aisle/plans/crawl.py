@@ -25,6 +25,34 @@ from aisle.sources import tables as T
 
 DEFAULT_LEAF_LIMIT = 10
 
+# Reference result of select_capture_per_key in DuckDB SQL over the input tables.
+SELECT_CAPTURE_PER_KEY_SQL = """
+WITH keyed AS (
+    SELECT 'category' AS kind,
+           TRY_CAST(regexp_extract(url, '[?&]parent_id=([^&#]*)', 1) AS BIGINT) AS key_id,
+           CAST(NULL AS INTEGER) AS page, capture_id, status, fetched_at
+    FROM category_captures
+    UNION ALL
+    SELECT 'listing',
+           TRY_CAST(regexp_extract(url, '[?&]category=([^&#]*)', 1) AS BIGINT),
+           TRY_CAST(regexp_extract(url, '[?&]page=([^&#]*)', 1) AS INTEGER),
+           capture_id, status, fetched_at
+    FROM listing_captures
+), captures AS (
+    SELECT DISTINCT kind, key_id, page, capture_id, status, fetched_at
+    FROM keyed
+    WHERE key_id IS NOT NULL AND (kind = 'category' OR page IS NOT NULL)
+)
+SELECT kind, key_id, page,
+       min(capture_id) AS capture_id,
+       first(status ORDER BY capture_id) AS status,
+       first(fetched_at ORDER BY capture_id) AS fetched_at,
+       CAST(count(*) AS INTEGER) AS captures,
+       CAST(count(*) FILTER (WHERE status IS NULL OR status <> 200) AS INTEGER) AS failed
+FROM captures
+GROUP BY kind, key_id, page
+"""
+
 
 # ---------------------------------------------------------------- home pages
 

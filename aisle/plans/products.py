@@ -20,6 +20,23 @@ TOP_K = 10
 DAY_US = 86_400_000_000
 
 
+# Reference results in DuckDB SQL over the input tables.
+DUPLICATE_SKUS_SQL = """
+SELECT sku, list(id ORDER BY id) AS ids, CAST(count(*) AS INTEGER) AS n
+FROM (SELECT DISTINCT sku, id FROM stored_products WHERE sku IS NOT NULL)
+GROUP BY sku
+HAVING count(*) >= 2
+"""
+
+ORPHAN_PRODUCTS_SQL = """
+SELECT id, category_id,
+       CASE WHEN category_id IS NULL THEN 'null_category' ELSE 'unknown_category' END AS issue
+FROM stored_products p
+WHERE category_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM stored_categories c WHERE c.category_id = p.category_id)
+"""
+
+
 def _items(spark, data_dir, dedupe=True):
     return listing_items(T.listing_captures(spark, data_dir), dedupe=dedupe)
 
