@@ -268,14 +268,16 @@ def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or work_path(spark, "crawl_leaf_products")
     nodes = taxonomy_nodes(spark, data_dir)
-    listings = T.listing_captures(spark, data_dir)
-    staged = staged_leaf_products(nodes, listings)
+    # One analysed response per leaf, reused by the staged rows and the log.
+    responses = leaf_listing_responses(nodes, T.listing_captures(spark, data_dir)).checkpoint()
+    items = explode_items(responses.withColumn("source_category_id", F.col("leaf_id")),
+                          ["source_category_id"])
+    staged = items.select("source_category_id", F.col("item_pos").cast("int"), *PRODUCT_COLUMNS)
     staged_dir = os.path.join(out_dir, "staged")
     (staged.repartition("source_category_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
      .partitionBy("source_category_id").json(staged_dir))
-    files.write_table(listing_rejects(leaf_listing_responses(nodes, listings)),
-                      os.path.join(out_dir, "rejects"))
+    files.write_table(listing_rejects(responses), os.path.join(out_dir, "rejects"))
     n_leaves = taxonomy.run_counts(nodes).first()["n_leaves"]
     files.write_counts(spark, os.path.join(out_dir, "counts"), {"n_leaves": n_leaves})
     schema = ("item_pos int, id bigint, sku string, name string, price decimal(38,6), "

@@ -34,15 +34,21 @@ def merged_products(stored: DataFrame, captures: DataFrame) -> DataFrame:
 
     The latest row per id by (fetched_at, capture_id, item_pos) replaces the
     stored row whole; ids never observed keep their row with a NULL
-    last_seen_at.
+    last_seen_at.  Stored rows and observations go through one aggregate per
+    id (an observation always ranks above the stored row), so the captures
+    are parsed once and there is a single shuffle.
     """
+    fields = PRODUCTS.fieldNames()
     obs = product_observations(captures).select(
-        "fetched_at", "capture_id", "item_pos", *PRODUCTS.fieldNames())
-    latest = latest_per(obs, ["id"]).select(*PRODUCTS.fieldNames(),
-                                            F.col("fetched_at").alias("last_seen_at"))
-    kept = (stored.join(latest.select("id"), "id", "left_anti")
-            .select(*PRODUCTS.fieldNames(), F.lit(None).cast("timestamp").alias("last_seen_at")))
-    return kept.unionByName(latest)
+        F.lit(1).alias("_observed"), "fetched_at", "capture_id", "item_pos", *fields)
+    kept = stored.select(F.lit(0).alias("_observed"), F.lit(None).cast("timestamp").alias("fetched_at"),
+                         F.lit(None).cast("bigint").alias("capture_id"),
+                         F.lit(None).cast("int").alias("item_pos"), *fields)
+    order = ["_observed", "fetched_at", "capture_id", "item_pos"]
+    best = (obs.unionByName(kept).groupBy("id")
+            .agg(F.max(F.struct(*order, *[c for c in fields if c != "id"])).alias("_w")))
+    return best.select("id", *[F.col("_w." + c) for c in fields if c != "id"],
+                       F.col("_w.fetched_at").alias("last_seen_at"))
 
 
 def merge_products_upsert(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

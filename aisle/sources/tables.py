@@ -14,10 +14,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry whole response bodies or files, parsed row by row.
+PARSED_TABLES = {"home_pages", "category_captures", "listing_captures", "product_files",
+                 "taxonomy_snapshots", "category_feeds"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema (no inference)."""
+    """Read one input table with its declared schema (no inference).
+
+    Body-carrying tables are parsed row by row, so their parallelism is the
+    number of input splits.  When a table has fewer splits than the session
+    has cores (a few large row groups), its rows are dealt round-robin over
+    all cores before any parsing; a large input already has many more splits
+    than cores and is read as it is.
+    """
     configure(spark)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in PARSED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def home_pages(spark, data_dir):
