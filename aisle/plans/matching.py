@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, StringIndexer,
+                                VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from aisle.operators.listings import latest_per, listing_items
 from aisle.session import checkpoint_dir
 from aisle.sources import tables as T
 
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 14
+# Names glue words together, so character 4-grams carry the category words too.
+CHAR_NGRAM = 4
 JACCARD_MIN = 0.9
 
 
@@ -28,9 +31,10 @@ def predict_leaf_category(spark: SparkSession, data_dir: str, holdout_mod: int =
 
     Labels come from the primary category path of the product's latest
     listing; ids with ``id % holdout_mod == 0`` are held out of training.
-    Names are split into lower-case word tokens; IDF-weighted hashed term
-    counts feed Spark ML's naive Bayes, which trains with one aggregation
-    over the labelled rows.
+    Features are the lower-case words of the name and its character
+    4-grams (shop names often glue two words together), hashed and weighted
+    by inverse document frequency; Spark ML's naive Bayes trains with one
+    aggregation over the labelled rows.
     """
     latest = _latest_products(spark, data_dir).select(
         "id", F.coalesce("name", F.lit("")).alias("name"),
@@ -42,8 +46,13 @@ def predict_leaf_category(spark: SparkSession, data_dir: str, holdout_mod: int =
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
+        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"\s+", toLowercase=True),
+        RegexTokenizer(inputCol="name", outputCol="chars", pattern="", toLowercase=True,
+                       minTokenLength=0),
+        NGram(n=CHAR_NGRAM, inputCol="chars", outputCol="grams"),
+        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=HASH_FEATURES),
+        HashingTF(inputCol="grams", outputCol="gram_tf", numFeatures=HASH_FEATURES),
+        VectorAssembler(inputCols=["word_tf", "gram_tf"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial",
                    smoothing=0.1),
