@@ -30,14 +30,16 @@ def listing_items(captures: DataFrame, dedupe: bool = True,
     Columns: ``keep`` (default: capture_id, source_category_id, page,
     fetched_at, ingested_at), ``item_pos`` and the twelve staged product
     columns.  Repeated rows of one capture are copies; with ``dedupe`` they
-    count once (a shuffle on (capture_id, item_pos) of the typed items, not
-    of the raw bodies).  Aggregations that are insensitive to exact copies
-    can pass ``dedupe=False`` and save that shuffle.
+    count once (a shuffle of the typed items, not of the raw bodies).
+    Aggregations that are insensitive to exact copies can pass
+    ``dedupe=False`` and save that shuffle.
     """
     keep = keep or ["capture_id", "source_category_id", "page", "fetched_at", "ingested_at"]
     items = explode_items(analyze_listings(captures), keep)
     if dedupe:
-        items = items.dropDuplicates(["capture_id", "item_pos"])
+        # Rows of one capture are copies, so whole-row distinct (a hash
+        # aggregate) removes exactly the repeated items.
+        items = items.distinct()
     return items
 
 

@@ -242,14 +242,18 @@ def select_leaf_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("outcome") == OK, F.col("n_items")).cast("int").alias("items"))
 
 
-def staged_leaf_products(nodes: DataFrame, listing_captures: DataFrame) -> DataFrame:
-    """Staged product rows of every leaf's page-1 listing, by requested category."""
-    responses = leaf_listing_responses(nodes, listing_captures)
+def staged_from_responses(responses: DataFrame) -> DataFrame:
+    """Staged product rows from analysed leaf responses, by requested category."""
     items = explode_items(responses.withColumn("source_category_id", F.col("leaf_id")),
                           ["source_category_id"])
     return items.select("source_category_id", F.col("item_pos").cast("int"), *PRODUCT_COLUMNS)
 
 
+def staged_leaf_products(nodes: DataFrame, listing_captures: DataFrame) -> DataFrame:
+    """Staged product rows of every leaf's page-1 listing, by requested category."""
+    return staged_from_responses(leaf_listing_responses(nodes, listing_captures))
+
+
 def listing_rejects(responses: DataFrame) -> DataFrame:
     """Leaf listings the crawl skipped, with the reason and a body snippet."""
     return (responses.filter(F.col("outcome").isNull() | (F.col("outcome") != OK))
@@ -270,9 +274,7 @@ def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None
     nodes = taxonomy_nodes(spark, data_dir)
     # One analysed response per leaf, reused by the staged rows and the log.
     responses = leaf_listing_responses(nodes, T.listing_captures(spark, data_dir)).checkpoint()
-    items = explode_items(responses.withColumn("source_category_id", F.col("leaf_id")),
-                          ["source_category_id"])
-    staged = items.select("source_category_id", F.col("item_pos").cast("int"), *PRODUCT_COLUMNS)
+    staged = staged_from_responses(responses)
     staged_dir = os.path.join(out_dir, "staged")
     (staged.repartition("source_category_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
