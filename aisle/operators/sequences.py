@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisle.session import checkpoint_dir
+
 DAY_US = 86_400_000_000
 
 
@@ -31,16 +33,20 @@ def changes_within_key(df: DataFrame, key: str, order: list[str], values: list[s
     over as many tasks as it has chunks.
     """
     chunk = chunk if chunk is not None else _day(F.col(order[0]))
-    data = df.withColumn("_chunk", chunk)
+    # Both the rows and their chunk summary are read below; materialise the
+    # (narrow) input once instead of recomputing it for each branch.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
-    data = (data.withColumn("_first_in_chunk", F.row_number().over(in_chunk) == 1)
+    data = (df.withColumn("_chunk", chunk)
+            .withColumn("_first_in_chunk", F.row_number().over(in_chunk) == 1)
+            .withColumn("_last_in_chunk", F.lead(F.lit(1)).over(in_chunk).isNull())
             .select("*", *[F.lag(v).over(in_chunk).alias("prev_" + v) for v in values]))
 
-    last_of_chunk = (df.withColumn("_chunk", chunk).groupBy(key, "_chunk")
-                     .agg(F.max(F.struct(*order, *values)).alias("_last")))
     across = Window.partitionBy(key).orderBy("_chunk")
-    carry = last_of_chunk.select(
-        key, "_chunk", F.lag("_last").over(across).alias("_carry"))
+    carry = (data.filter(F.col("_last_in_chunk"))
+             .select(key, "_chunk", F.struct(*values).alias("_last"))
+             .select(key, "_chunk", F.lag("_last").over(across).alias("_carry")))
 
     joined = data.join(carry, [key, "_chunk"], "left")
     for v in values:
