@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 
 
 def with_parsed(df: DataFrame, text: str, out: str, when: Column | None = None) -> DataFrame:
@@ -94,6 +95,11 @@ def as_integral(v: Column, type_: str = "bigint") -> Column:
             .when((k == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast(type_)))
 
 
+def is_integer(v: Column) -> Column:
+    """True when the value is a JSON integer number (not a string or fraction)."""
+    return F.coalesce(kind(v).rlike(INTEGER_KIND), F.lit(False))
+
+
 def as_boolean(v: Column) -> Column:
     """A JSON boolean as BOOLEAN; any other value is NULL."""
     return F.when(kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))

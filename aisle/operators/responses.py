@@ -74,7 +74,7 @@ def _child_row(e: Column) -> Column:
         # the id or name key ...
         (f.isNull() | f["id"].isNull() | f["name"].isNull()).alias("breaks_crawl"),
         # ... while a clean row also needs an integer id and a non-null name.
-        (f.isNull() | J.as_integral(f["id"]).isNull() | f["name"].isNull()
+        (f.isNull() | ~J.is_integer(f["id"]) | f["name"].isNull()
          | J.is_json_null(f["name"])).alias("unusable"),
     )
 
@@ -118,20 +118,13 @@ def _with_item_list(df: DataFrame) -> DataFrame:
     """Add ``_top`` (NULL unless the body is an object) and ``_items``.
 
     ``data`` wins when it is a list, even an empty one; otherwise
-    ``block.data``.  A missing ``block`` or ``block.data`` means an empty
-    list; a ``block`` that is not an object, or a ``block.data`` that is not a
-    list, means no list (NULL).
+    ``block.data`` when that is a list; otherwise there is no list (NULL).
     """
     df = df.withColumn("_top", J.object_fields(F.col("_doc"), ["data", "block"]))
-    df = df.withColumn("_block", J.object_fields(F.col("_top.block"), ["data"]))
     data_list = J.as_array(F.col("_top.data"))
-    block, block_obj = F.col("_top.block"), F.col("_block")
-    items = (F.when(data_list.isNotNull(), data_list)
-             .when(block.isNull(), F.array())
-             .when(block_obj.isNull(), F.lit(None))
-             .when(block_obj["data"].isNull(), F.array())
-             .otherwise(J.as_array(block_obj["data"])))
-    return df.withColumn("_items", F.when(F.col("_top").isNotNull(), items)).drop("_block")
+    block_list = J.as_array(J.get(F.col("_top.block"), "$.data"))
+    items = F.coalesce(data_list, block_list)
+    return df.withColumn("_items", F.when(F.col("_top").isNotNull(), items))
 
 
 def item_problem(item: Column) -> Column:

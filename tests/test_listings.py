@@ -55,7 +55,7 @@ def test_listing_shapes(spark):
     rows = [(i + 1, 5, 200, b) for i, b in enumerate(bodies)] + [(50, 5, 503, '{"data":[]}'),
                                                                  (51, 5, None, None)]
     out = listing_outcomes(capture_rows(spark, rows, "listing")).orderBy("capture_id").collect()
-    assert [r["outcome"] for r in out] == ["not_object", "not_object", "empty", "not_list", "not_list",
+    assert [r["outcome"] for r in out] == ["not_object", "not_object", "not_list", "not_list", "not_list",
                                            "ok", "bad_json", "bad_json", "http_status", "no_response"]
 
 

@@ -99,3 +99,15 @@ def test_walk_matches_a_depth_first_model_on_random_graphs(spark, seed):
     got = sorted((list(r["ord"]), r["id"], r["level"])
                  for r in _build(spark, [page], captures).collect())
     assert got == _model(roots, children)
+
+
+def test_clean_children_need_integer_ids(spark):
+    from aisle.operators.responses import analyze_children
+    captures = [(1, 1, 200, '{"data":[{"id":"12","name":"digit string"}]}'),
+                (2, 2, 200, '{"data":[{"id":12.5,"name":"fraction"}]}'),
+                (3, 3, 200, '{"data":[{"id":12,"name":null}]}'),
+                (4, 4, 200, '{"data":[{"id":12,"name":"fine"}]}'),
+                (5, 5, 200, '{}')]
+    out = analyze_children(capture_rows(spark, captures)).orderBy("capture_id").collect()
+    assert [r["outcome"] for r in out] == ["bad_item", "bad_item", "bad_item", "ok", "ok"]
+    assert out[0]["children"][0]["id"] == 12
