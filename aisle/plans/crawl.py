@@ -53,6 +53,35 @@ FROM captures
 GROUP BY kind, key_id, page
 """
 
+REFETCH_FAILED_CAPTURES_SQL = """
+WITH keyed AS (
+    SELECT 'category' AS kind,
+           TRY_CAST(regexp_extract(url, '[?&]parent_id=([^&#]*)', 1) AS BIGINT) AS key_id,
+           CAST(NULL AS INTEGER) AS page, capture_id, status, body
+    FROM category_captures
+    UNION ALL
+    SELECT 'listing',
+           TRY_CAST(regexp_extract(url, '[?&]category=([^&#]*)', 1) AS BIGINT),
+           TRY_CAST(regexp_extract(url, '[?&]page=([^&#]*)', 1) AS INTEGER),
+           capture_id, status, body
+    FROM listing_captures
+), captures AS (
+    SELECT DISTINCT kind, key_id, page, capture_id, status, body
+    FROM keyed
+    WHERE key_id IS NOT NULL AND (kind = 'category' OR page IS NOT NULL)
+), per_key AS (
+    SELECT kind, key_id, page,
+           min(capture_id) AS failed_capture_id,
+           first(status ORDER BY capture_id) AS first_status,
+           min(capture_id) FILTER (WHERE status = 200 AND CASE WHEN json_valid(body)
+                                   THEN json_type(body) END = 'OBJECT') AS later_ok_capture_id
+    FROM captures
+    GROUP BY kind, key_id, page
+)
+SELECT kind, key_id, page, failed_capture_id, later_ok_capture_id
+FROM per_key
+WHERE first_status IS NULL OR first_status <> 200
+"""
 
 # ---------------------------------------------------------------- home pages
 
