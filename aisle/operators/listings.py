@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.operators.responses import OK, analyze_listings, explode_items
+from aisle.operators.responses import analyze_listings, explode_items
 
 CAPTURE_COLUMNS = ["capture_id", "source_category_id", "page", "fetched_at", "ingested_at",
                    "status"]
@@ -43,11 +43,6 @@ def listing_items(captures: DataFrame, dedupe: bool = True,
     return items
 
 
-def observation_order() -> list[Column]:
-    """Order of observations of one product: (fetched_at, capture_id, item_pos)."""
-    return [F.col("fetched_at"), F.col("capture_id"), F.col("item_pos")]
-
-
 def latest_per(items: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the item row last by (fetched_at, capture_id, item_pos).
 
@@ -58,18 +53,3 @@ def latest_per(items: DataFrame, keys: list[str]) -> DataFrame:
     rest = [c for c in items.columns if c not in keys and c not in order]
     agg = items.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"))
     return agg.select(*keys, *[F.col("_last." + c).alias(c) for c in order + rest])
-
-
-def first_per(items: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row first by ``order`` (a plain min aggregate)."""
-    rest = [c for c in items.columns if c not in keys and c not in order]
-    agg = items.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return agg.select(*keys, *[F.col("_first." + c).alias(c) for c in order + rest])
-
-
-def ordered_observations(items: DataFrame, key: str = "id") -> Window:
-    return Window.partitionBy(key).orderBy(*observation_order())
-
-
-__all__ = ["OK", "listing_outcomes", "listing_items", "latest_per", "first_per",
-           "observation_order", "ordered_observations"]

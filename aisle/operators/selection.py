@@ -37,18 +37,3 @@ def chosen_category_captures(captures: DataFrame) -> DataFrame:
     """The capture that counts per parent: the lowest capture_id."""
     keyed = keyed_category_captures(captures).filter(F.col("parent_key").isNotNull())
     return first_per_key(keyed, ["parent_key"], [F.col("capture_id")])
-
-
-def chosen_listing_captures(captures: DataFrame, page: int | None = 1) -> DataFrame:
-    """The capture that counts per (category, page): the lowest capture_id."""
-    keyed = keyed_listing_captures(captures).filter(F.col("source_category_id").isNotNull())
-    if page is not None:
-        keyed = keyed.filter(F.col("page") == page)
-    else:
-        keyed = keyed.filter(F.col("page").isNotNull())
-    return first_per_key(keyed, ["source_category_id", "page"], [F.col("capture_id")])
-
-
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One row per capture_id; repeated rows of one capture are copies."""
-    return captures.dropDuplicates(["capture_id"])
