@@ -17,10 +17,10 @@ def listing_outcomes(captures: DataFrame) -> DataFrame:
     """One row per distinct capture_id with its outcome (no item data).
 
     Only narrow columns cross the de-duplicating shuffle; the body has
-    already been reduced to its outcome and snippet.
+    already been reduced to its outcome and snippet.  Rows of one capture
+    are copies, so a whole-row distinct (a hash aggregate) removes them.
     """
-    return (analyze_listings(captures).select(*OUTCOME_COLUMNS)
-            .dropDuplicates(["capture_id"]))
+    return analyze_listings(captures).select(*OUTCOME_COLUMNS).distinct()
 
 
 def listing_items(captures: DataFrame, dedupe: bool = True,
