@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
+                                StringIndexer, VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +58,15 @@ def predict_leaf_category(spark: SparkSession, data_dir: str, holdout_mod: int =
                    smoothing=0.1),
     ])
     model = pipeline.fit(train)
-    labels = model.stages[0].labels
-    scored = model.transform(data.withColumn("label", F.coalesce("label", F.lit(-1))))
-    lookup = F.array(*[F.lit(int(v)) for v in labels])
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
+                             labels=model.stages[0].labels)
+    scored = to_label.transform(
+        model.transform(data.withColumn("label", F.coalesce("label", F.lit(-1)))))
     return scored.select(
         "id",
         F.when(F.col("label") >= 0, F.col("label")).alias("label"),
         "held_out",
-        F.get(lookup, F.col("prediction").cast("int")).cast("bigint").alias("predicted_category"))
+        F.col("predicted_label").try_cast("bigint").alias("predicted_category"))
 
 
 def near_duplicate_products(spark: SparkSession, data_dir: str,
