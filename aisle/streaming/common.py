@@ -1,10 +1,11 @@
 """Shared pieces of the streaming jobs.
 
 Capture tables arrive as Parquet files in a folder; each job reads them with
-``readStream`` and handles every micro-batch in ``foreachBatch``.  Outputs
-are written per batch id (overwriting that batch's folder), so a batch that
-is replayed after a failure replaces its own output and restarts from the
-checkpoint neither lose nor duplicate rows.
+``readStream``, drops repeated captures with a watermarked de-duplication
+(state kept in the checkpoint) and handles every micro-batch in
+``foreachBatch``.  Outputs are written per batch id (overwriting that batch's
+folder), so a batch that is replayed after a failure replaces its own output
+and restarts from the checkpoint neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
@@ -36,6 +37,22 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
+# Copies of a capture share its timestamps; rows arrive at most a few days
+# late, so a week of de-duplication state covers every copy.
+DEFAULT_LATE_BOUND = "7 days"
+
+
+def distinct_captures(stream: DataFrame, event_time: str, keys: list[str],
+                      late_bound: str = DEFAULT_LATE_BOUND) -> DataFrame:
+    """Drop repeated captures from a stream with bounded state.
+
+    The state store remembers each key until the watermark on ``event_time``
+    passes it; copies carry the same event time as the first row, so they
+    are always dropped, and the state does not grow with the whole history.
+    """
+    return stream.withWatermark(event_time, late_bound).dropDuplicatesWithinWatermark(keys)
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aisle.operators.listings import listing_items
 from aisle.session import work_path
-from aisle.streaming.common import batch_path, read_batches, read_stream, run_available
+from aisle.streaming.common import (batch_path, distinct_captures, read_batches, read_stream,
+                                    run_available)
 
 ITEM_SCHEMA = ("capture_id bigint, source_category_id bigint, page int, fetched_at timestamp, "
                "item_pos int, id bigint, sku string, name string, price decimal(38,6), "
@@ -16,15 +17,10 @@ ITEM_SCHEMA = ("capture_id bigint, source_category_id bigint, page int, fetched_
 ITEM_COLUMNS = [c.split()[0] for c in ITEM_SCHEMA.split(", ")]
 
 
-def items_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Flatten the batch's captures not seen before and write their items."""
-    seen = read_batches(spark, root, "seen", "capture_id bigint", before=batch_id)
-    fresh = batch.dropDuplicates(["capture_id"]).join(seen.select("capture_id"), "capture_id",
-                                                      "left_anti").persist()
-    fresh.select("capture_id").write.mode("overwrite").parquet(batch_path(root, "seen", batch_id))
-    (listing_items(fresh, dedupe=False).select(*ITEM_COLUMNS)
+def items_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Flatten the batch's (already de-duplicated) captures and write their items."""
+    (listing_items(batch, dedupe=False).select(*ITEM_COLUMNS)
      .write.mode("overwrite").parquet(batch_path(root, "items", batch_id)))
-    fresh.unpersist()
 
 
 def item_table(spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +31,10 @@ def stream_listing_items(spark: SparkSession, data_dir: str, root: str | None =
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Read listing captures as a stream and append one row per listed item."""
     root = root or work_path(spark, "stream_listing_items")
-    stream = read_stream(spark, data_dir, "listing_captures", max_files_per_trigger) \
-        .writeStream.foreachBatch(lambda df, bid: items_batch(spark, df, bid, root))
+    captures = distinct_captures(read_stream(spark, data_dir, "listing_captures",
+                                             max_files_per_trigger),
+                                 "ingested_at", ["capture_id"])
+    stream = captures.writeStream.foreachBatch(lambda df, bid: items_batch(df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
     return item_table(spark, root)
 

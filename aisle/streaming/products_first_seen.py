@@ -11,7 +11,8 @@ from aisle.operators.loading import first_wins
 from aisle.plans.upserts import product_observations
 from aisle.schemas import PRODUCTS
 from aisle.session import work_path
-from aisle.streaming.common import batch_path, read_batches, read_stream, run_available
+from aisle.streaming.common import (batch_path, distinct_captures, read_batches, read_stream,
+                                    run_available)
 
 ORDER = ["ingested_at", "capture_id", "item_pos"]
 CANDIDATE_SCHEMA = ("ingested_at timestamp, capture_id bigint, item_pos int, "
@@ -25,8 +26,7 @@ def first_seen_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     candidate; it is kept when the id is new or when it comes before the
     stored winner (a late-arriving earlier capture).
     """
-    obs = product_observations(batch.dropDuplicates(["capture_id"]),
-                               keep=["capture_id", "fetched_at", "ingested_at"])
+    obs = product_observations(batch, keep=["capture_id", "fetched_at", "ingested_at"])
     winners = first_wins(obs.select(*ORDER, *PRODUCTS.fieldNames()), "id", ORDER)
     current = first_seen_candidates(spark, root, before=batch_id).select(
         "id", F.struct(*ORDER).alias("_held"))
@@ -51,7 +51,10 @@ def stream_products_first_seen(spark: SparkSession, data_dir: str, root: str | N
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read listing captures as a stream and keep the first-seen product table."""
     root = root or work_path(spark, "stream_products_first_seen")
-    stream = read_stream(spark, data_dir, "listing_captures", max_files_per_trigger) \
-        .writeStream.foreachBatch(lambda df, bid: first_seen_batch(spark, df, bid, root))
+    captures = distinct_captures(read_stream(spark, data_dir, "listing_captures",
+                                             max_files_per_trigger),
+                                 "ingested_at", ["capture_id"])
+    stream = captures.writeStream.foreachBatch(
+        lambda df, bid: first_seen_batch(spark, df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
     return first_seen_table(spark, root)
