@@ -75,7 +75,8 @@ def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
     Raises when the tree is deeper than ``max_depth``.
     """
     checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
+    n_parts = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     edges = edges.repartition(n_parts, "parent_key").checkpoint()
     level = (roots.withColumn("_path", F.array(F.col("id")))
              .withColumn("_expand", F.lit(True))

@@ -237,3 +237,27 @@ def duplicate_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.array_sort(F.collect_set("id")).alias("ids"))
             .withColumn("n", F.size("ids")).filter(F.col("n") >= 2))
 
+
+
+def category_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name each category has carried, with when it was first and last seen.
+
+    Names come from usable children captures (all of them, not only the one
+    chosen per parent; seen at fetch time) and from readable taxonomy
+    snapshots (seen at write time); names are compared byte for byte.  One
+    row per (id, name) with the number of observations, for reports on
+    renamed categories.
+    """
+    analyzed = analyze_children(T.category_captures(spark, data_dir))
+    captured = (analyzed.filter(F.col("outcome") == OK)
+                .select("capture_id", "fetched_at", F.explode("children").alias("c"))
+                .distinct()
+                .select(F.col("c.id").alias("id"), F.col("c.name").alias("name"),
+                        F.col("fetched_at").alias("seen_at")))
+    snapshots = (snapshot_nodes(T.taxonomy_snapshots(spark, data_dir))
+                 .filter(~F.col("name").startswith("ROOT_"))
+                 .select("id", "name", F.col("written_at").alias("seen_at")))
+    names = captured.unionByName(snapshots).filter(F.col("id").isNotNull() & F.col("name").isNotNull())
+    return (names.groupBy("id", "name")
+            .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("observations")))

@@ -69,7 +69,7 @@ def test_unreadable_reached_response_fails_the_crawl(spark):
 
 
 def _model(roots, children):
-    """Depth-first reference walk (children: parent -> [(id, is_leaf)])."""
+    """Depth-first model walk (children: parent -> [(id, is_leaf)])."""
     out = []
 
     def walk(node, ord_, path, level):
@@ -111,3 +111,23 @@ def test_clean_children_need_integer_ids(spark):
     out = analyze_children(capture_rows(spark, captures)).orderBy("capture_id").collect()
     assert [r["outcome"] for r in out] == ["bad_item", "bad_item", "bad_item", "ok", "ok"]
     assert out[0]["children"][0]["id"] == 12
+
+
+def test_rename_history_collects_every_name(spark, tmp_path):
+    import datetime as dt
+
+    from aisle.plans.categories import category_rename_history
+    from aisle.schemas import HOME_PAGES, TAXONOMY_SNAPSHOTS
+
+    captures = [(1, 5, 200, '{"data":[{"id":50,"name":"Old"}]}', 1),
+                (1, 5, 200, '{"data":[{"id":50,"name":"Old"}]}', 1),
+                (2, 5, 200, '{"data":[{"id":50,"name":"New"}]}', 30),
+                (3, 5, 500, '{"data":[{"id":50,"name":"Never used"}]}', 40)]
+    folder = str(tmp_path)
+    capture_rows(spark, captures).write.parquet(f"{folder}/category_captures.parquet")
+    spark.createDataFrame([], HOME_PAGES).write.parquet(f"{folder}/home_pages.parquet")
+    snap = '[{"id": 5, "name": "ROOT_5"}, {"id": 50, "name": "Old"}]'
+    spark.createDataFrame([(1, dt.datetime(2026, 2, 1), snap)], TAXONOMY_SNAPSHOTS) \
+        .write.parquet(f"{folder}/taxonomy_snapshots.parquet")
+    got = {(r["id"], r["name"]): r["observations"] for r in category_rename_history(spark, folder).collect()}
+    assert got == {(50, "Old"): 2, (50, "New"): 1}
