@@ -145,12 +145,12 @@ def _crawl_model(pages, captures):
             return
         for pos, item in enumerate(doc.get("data", [])):
             child, leaf = _bigint(item["id"]), item.get("is_leaf", False)
-            out.append((tuple(ord_ + [pos]), child, item["name"], level))
+            out.append((tuple(ord_ + [pos]), child, item["name"], level, leaf is True))
             if not leaf and child not in path:
                 walk(child, ord_ + [pos], path + [child], level + 1)
 
     for root in sorted(roots):
-        out.append(((root,), root, f"ROOT_{root}", 1))
+        out.append(((root,), root, f"ROOT_{root}", 1, False))
         walk(root, [root], [root], 2)
     return sorted(out)
 
@@ -160,6 +160,109 @@ def test_taxonomy_matches_a_recursive_crawl(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     pages = [r["html"] for r in T.home_pages(spark, data).collect()]
     want = _crawl_model(pages, T.category_captures(spark, data).collect())
-    got = sorted((tuple(r["ord"]), r["id"], r["name"], r["level"])
+    got = sorted((tuple(r["ord"]), r["id"], r["name"], r["level"], r["is_leaf"] is True)
                  for r in crawl.taxonomy_nodes(spark, data).collect())
     assert got == want
+
+
+def _listing_outcome(r):
+    if r is None or r["status"] is None:
+        return "no_response", None
+    if r["status"] != 200:
+        return "http_status", None
+    ok, doc = _load(r["body"])
+    if not ok:
+        return "bad_json", None
+    if not isinstance(doc, dict):
+        return "not_object", None
+    items = doc.get("data")
+    if not isinstance(items, list):
+        block = doc.get("block")
+        items = block.get("data") if isinstance(block, dict) else None
+    if not isinstance(items, list):
+        return "not_list", None
+    if not items:
+        return "empty", 0
+    if any(not isinstance(it, dict) or _truthy_non_object(it.get("quantity_sold"))
+           or ("primary_category_path" in it and not isinstance(it["primary_category_path"], str))
+           for it in items):
+        return "bad_item", len(items)
+    return "ok", len(items)
+
+
+def _category_outcome(r):
+    if r["status"] is None:
+        return "no_response"
+    if r["status"] != 200:
+        return "http_status"
+    ok, doc = _load(r["body"])
+    if not ok:
+        return "bad_json"
+    if not isinstance(doc, dict):
+        return "not_object"
+    if "data" in doc and not isinstance(doc["data"], list):
+        return "not_list"
+    for it in doc.get("data", []):
+        if (not isinstance(it, dict) or not isinstance(it.get("id"), int) or isinstance(it.get("id"), bool)
+                or it.get("name") is None):
+            return "bad_item"
+    return "ok"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leaf_listing_selection_follows_the_rules(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    pages = [r["html"] for r in T.home_pages(spark, data).collect()]
+    nodes = _crawl_model(pages, T.category_captures(spark, data).collect())
+    leaves = {n[1] for n in nodes if n[4] and n[1] is not None}
+    chosen = {}
+    for r in sorted(T.listing_captures(spark, data).collect(), key=lambda r: r["capture_id"]):
+        cat, page = _param(r["url"], "category"), _param(r["url"], "page")
+        if page == 1 and cat in leaves and cat not in chosen:
+            chosen[cat] = r
+    want = set()
+    for leaf in leaves:
+        r = chosen.get(leaf)
+        outcome, n = _listing_outcome(r)
+        want.add((leaf, r["capture_id"] if r else None, outcome, n if outcome == "ok" else None))
+    got = {tuple(r) for r in crawl.select_leaf_listings(spark, data).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reject_log_follows_the_rules(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    want = set()
+    for stage, table, key, judge in (("category", "category_captures", "parent_id", _category_outcome),
+                                     ("listing", "listing_captures", "category",
+                                      lambda r: _listing_outcome(r)[0])):
+        for r in {row["capture_id"]: row for row in T.read_table(spark, data, table).collect()}.values():
+            reason = judge(r)
+            if reason != "ok":
+                snippet = None if r["body"] is None else r["body"][:200]
+                want.add((stage, r["capture_id"], _param(r["url"], key), reason, r["status"], snippet))
+    got = {tuple(r) for r in listings.capture_reject_log(spark, data).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_folder_scan_follows_the_rules(spark, data_root, folder):
+    from aisle.plans import loading as load_jobs
+    data = os.path.join(data_root, folder)
+    want = set()
+    for r in T.product_files(spark, data).collect():
+        name = r["file_name"]
+        if not re.fullmatch(r"data/products/[^/]+\.json", name):
+            continue
+        ok, doc = _load(r["content"])
+        if not ok or not isinstance(doc, list) or not all(isinstance(e, dict) for e in doc):
+            continue
+        for pos, e in enumerate(doc):
+            cat = e.get("category_id")
+            want.add((name, pos, _bigint(e.get("id")), _text(e.get("sku")), _text(e.get("name")),
+                      _money(e.get("price")), None if e.get("quantity_sold") is None else _bigint(e.get("quantity_sold")),
+                      _text(cat)))
+    got = {(r["file_name"], r["item_pos"], r["id"], r["sku"], r["name"], r["price"],
+            r["quantity_sold"], r["category_id"])
+           for r in load_jobs.scan_product_files(spark, data).collect()}
+    assert got == want
