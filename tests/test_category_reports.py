@@ -196,3 +196,88 @@ def test_duplicate_names_among_siblings(spark, data):
     got = {(r["parent_id"], r["norm_name"]): list(r["ids"])
            for r in categories.duplicate_category_names(spark, data).collect()}
     assert got == want
+
+
+def test_closure_and_cycles_on_captured_edges(spark, data):
+    from test_graph import _bfs_closure
+    edges = {(p, cid) for p, rows in _children(spark, data).items() for cid, _, _ in rows}
+    want = _bfs_closure(edges)
+    got = {(r["ancestor"], r["descendant"]): r["distance"]
+           for r in categories.category_closure(spark, data).collect()}
+    assert got == want
+    cycles = {a: d for (a, b), d in want.items() if a == b}
+    assert {r["id"]: r["cycle_length"] for r in categories.detect_category_cycles(spark, data).collect()} == cycles
+
+
+def test_missing_requests(spark, data, nodes):
+    cat_keys = {_param(r["url"], "parent_id") for r in T.category_captures(spark, data).collect()}
+    page1 = {_param(r["url"], "category") for r in T.listing_captures(spark, data).collect()
+             if _param(r["url"], "page") == 1}
+    want = set()
+    for n in nodes:
+        if n[1] is None:
+            continue
+        if not n[4] and n[1] not in cat_keys:
+            want.add(("category", n[1]))
+        if n[4] and n[1] not in page1:
+            want.add(("listing", n[1]))
+    got = {(r["kind"], r["key_id"]) for r in crawl.missing_capture_requests(spark, data).collect()}
+    assert got == want
+
+
+def test_renames_between_successive_captures(spark, data):
+    caps = {}
+    for r in T.category_captures(spark, data).collect():
+        key = _param(r["url"], "parent_id")
+        ok, doc = _load(r["body"])
+        if key is None or r["status"] != 200 or not ok or not isinstance(doc, dict):
+            continue
+        rows = doc.get("data", [])
+        if not isinstance(rows, list) or any(not isinstance(e, dict) or type(e.get("id")) is not int
+                                             or e.get("name") is None for e in rows):
+            continue
+        first = {}
+        for e in rows:
+            first.setdefault(e["id"], e["name"])
+        caps.setdefault(key, {})[r["capture_id"]] = (r["fetched_at"], first)
+    want = set()
+    for key, by_id in caps.items():
+        seq = sorted(by_id.items(), key=lambda kv: (kv[1][0], kv[0]))
+        for (_, (_, prev)), (cid, (_, cur)) in zip(seq, seq[1:]):
+            for i in set(prev) & set(cur):
+                if prev[i] != cur[i]:
+                    want.add((key, i, cid, prev[i], cur[i]))
+    got = {tuple(r) for r in categories.category_renames_in_captures(spark, data).collect()}
+    assert got == want
+
+
+def test_oversized_and_rating_summary(spark, data):
+    from test_models import _listing_outcome
+    items = products._items(spark, data, dedupe=False).collect()
+    want = set()
+    for r in {row["capture_id"]: row for row in T.listing_captures(spark, data).collect()}.values():
+        outcome, n = _listing_outcome(r)
+        if n is not None and n > 40:
+            want.add((r["capture_id"], _param(r["url"], "category"), _param(r["url"], "page"), n))
+    from aisle.plans import listings
+    assert {tuple(r) for r in listings.oversized_listings(spark, data).collect()} == want
+    last = {}
+    for r in items:
+        if r["id"] is None:
+            continue
+        key = (r["source_category_id"], r["id"])
+        order = (r["fetched_at"], r["capture_id"], r["item_pos"])
+        if key not in last or order > last[key][0]:
+            last[key] = (order, r)
+    acc = {}
+    for (cat, _), (_, r) in last.items():
+        if r["rating_average"] is not None and r["review_count"] is not None and r["review_count"] > 0:
+            a = acc.setdefault(cat, [0, 0, 0])
+            a[0] += 1
+            a[1] += r["review_count"]
+            a[2] += r["rating_average"] * r["review_count"]
+    got = {r["source_category_id"]: r for r in products.category_rating_summary(spark, data).collect()}
+    assert set(got) == set(acc)
+    for cat, (n, total, weighted) in acc.items():
+        assert (got[cat]["rated_products"], got[cat]["total_reviews"]) == (n, total)
+        assert abs(got[cat]["weighted_rating"] - float(weighted / total)) < 1e-9
