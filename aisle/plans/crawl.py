@@ -20,7 +20,7 @@ from aisle.operators.responses import OK, analyze_children, analyze_listings, ex
 from aisle.operators.selection import (chosen_category_captures, first_per_key,
                                        keyed_category_captures, keyed_listing_captures)
 from aisle.schemas import PRODUCT_COLUMNS
-from aisle.session import configure, work_path
+from aisle.session import configure, run_folder
 from aisle.sources import tables as T
 
 DEFAULT_LEAF_LIMIT = 10
@@ -189,12 +189,13 @@ def crawl_rejects(nodes: DataFrame, category_captures: DataFrame) -> DataFrame:
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the forest, replace the taxonomy snapshot, log rejects and counts.
+    """Build the forest and write it as a new taxonomy snapshot, with rejects and counts.
 
-    Returns the snapshot as written: ord, id, name, parent_id, level,
-    is_leaf, url_path.
+    Each run writes a new folder (below ``out_dir`` when given); the newest
+    snapshot supersedes older ones without deleting them.  Returns the
+    snapshot as written: ord, id, name, parent_id, level, is_leaf, url_path.
     """
-    out_dir = out_dir or work_path(spark, "build_taxonomy")
+    out_dir = run_folder(spark, "build_taxonomy", out_dir)
     nodes = taxonomy_nodes(spark, data_dir)
     snapshot = os.path.join(out_dir, "taxonomy")
     files.write_taxonomy_snapshot(nodes, snapshot)
@@ -295,19 +296,19 @@ def listing_rejects(responses: DataFrame) -> DataFrame:
 def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten page 1 of every leaf's listing into staged product rows.
 
-    Writes the staged rows partitioned by requested category, replacing only
-    categories that have rows this run; logs skipped listings and the leaf
-    count.  Returns the staged rows.
+    Writes this run's staged rows partitioned by requested category into a
+    new run folder (categories without rows get no partition; the folder
+    form that keeps older files is ``refresh_product_files``); logs skipped
+    listings and the leaf count.  Returns the staged rows.
     """
-    out_dir = out_dir or work_path(spark, "crawl_leaf_products")
+    out_dir = run_folder(spark, "crawl_leaf_products", out_dir)
     nodes = taxonomy_nodes(spark, data_dir)
     # One analysed response per leaf, reused by the staged rows and the log.
     responses = leaf_listing_responses(nodes, T.listing_captures(spark, data_dir)).checkpoint()
     staged = staged_from_responses(responses)
     staged_dir = os.path.join(out_dir, "staged")
-    (staged.repartition("source_category_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("source_category_id").json(staged_dir))
+    (staged.repartition("source_category_id").write.mode("errorifexists")
+     .option("ignoreNullFields", "false").partitionBy("source_category_id").json(staged_dir))
     files.write_table(listing_rejects(responses), os.path.join(out_dir, "rejects"))
     n_leaves = taxonomy.run_counts(nodes).first()["n_leaves"]
     files.write_counts(spark, os.path.join(out_dir, "counts"), {"n_leaves": n_leaves})

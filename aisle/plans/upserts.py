@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aisle.operators.listings import latest_per, listing_items
 from aisle.operators.loading import first_wins
 from aisle.schemas import PRODUCTS
+from aisle.operators.commits import attempt_path, commit, committed
 from aisle.session import work_path
 from aisle.sources import tables as T
 
@@ -54,61 +55,54 @@ def merged_products(stored: DataFrame, captures: DataFrame) -> DataFrame:
 def merge_products_upsert(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the latest observation of every listed product into the product table.
 
-    The merged table is written as a new version folder and then named in
-    the table's ``_current`` pointer, so readers see either the old or the
-    new table; running it again writes an identical version.
+    The merged table is written as a new version folder and then recorded
+    as the newest version, so readers see either the old or the new table
+    and no version is ever rewritten; running it again writes an identical
+    version.
     """
     table_root = table_root or work_path(spark, "merge_products_upsert")
     merged = merged_products(T.stored_products(spark, data_dir), T.listing_captures(spark, data_dir))
-    version = os.path.join(table_root, "versions", uuid.uuid4().hex)
+    version = attempt_path(table_root, "versions")
     merged.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-        .write.mode("overwrite").json(os.path.join(table_root, "_current"))
+    commit(spark, os.path.join(table_root, "_versions"), f"{time.time_ns():020d}", version)
     return read_current(spark, table_root)
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The version of a versioned table that its pointer names."""
-    path = spark.read.schema("path string").json(os.path.join(table_root, "_current")).first()["path"]
-    return spark.read.parquet(path)
+    """The newest recorded version of a versioned table."""
+    versions = committed(spark, os.path.join(table_root, "_versions"))
+    return spark.read.parquet(versions[max(versions)])
 
 
 # ---------------------------------------------------------------- incremental
 
-def _marks(spark: SparkSession, root: str) -> list[int]:
-    try:
-        return sorted(r["cutoff_us"] for r in
-                      spark.read.schema("cutoff_us bigint").option("recursiveFileLookup", "true")
-                      .json(os.path.join(root, "marks")).collect())
-    except AnalysisException:
-        return []
+def _runs(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed runs: cutoff (microseconds) -> folder of the rows it inserted."""
+    return {int(k): v for k, v in committed(spark, os.path.join(root, "_runs")).items()}
 
 
 def incremental_table(spark: SparkSession, root: str) -> DataFrame:
     """The product table of an incremental load: seed plus committed runs."""
-    table = spark.read.schema(PRODUCTS).parquet(os.path.join(root, "seed"))
-    for cutoff in _marks(spark, root):
-        table = table.unionByName(
-            spark.read.schema(PRODUCTS).parquet(os.path.join(root, "runs", str(cutoff))))
-    return table
+    paths = [os.path.join(root, "seed")] + [p for _, p in sorted(_runs(spark, root).items())]
+    return spark.read.schema(PRODUCTS).parquet(*paths)
 
 
 def incremental_run(spark: SparkSession, captures: DataFrame, root: str, cutoff_us: int,
                     seed: DataFrame | None = None) -> int:
     """One batch run: captures stored after the last committed run, up to ``cutoff_us``.
 
-    The run's rows are written to their own folder first and the run's mark
-    afterwards; a run that stops in between leaves no mark, its folder is
-    ignored by readers, and repeating the run rewrites it.  Returns the
-    number of inserted rows.
+    The run's rows go to a new folder and the run is committed afterwards; a
+    run that stops in between leaves no record, its folder is never read,
+    and repeating the run writes a fresh folder.  Returns the number of
+    inserted rows.
     """
     try:
         spark.read.parquet(os.path.join(root, "seed")).limit(0).collect()
     except AnalysisException:
         (seed if seed is not None else spark.createDataFrame([], PRODUCTS)) \
-            .select(*PRODUCTS.fieldNames()).write.parquet(os.path.join(root, "seed"))
-    marks = _marks(spark, root)
-    last = marks[-1] if marks else None
+            .select(*PRODUCTS.fieldNames()).write.mode("errorifexists").parquet(os.path.join(root, "seed"))
+    runs = _runs(spark, root)
+    last = max(runs) if runs else None
     if last is not None and cutoff_us <= last:
         return 0
     stored_us = F.unix_micros("ingested_at")
@@ -120,11 +114,10 @@ def incremental_run(spark: SparkSession, captures: DataFrame, root: str, cutoff_
     winners = first_wins(obs, "id", ["ingested_at", "capture_id", "item_pos"])
     new = (winners.join(incremental_table(spark, root).select("id"), "id", "left_anti")
            .select(*PRODUCTS.fieldNames()))
-    run_path = os.path.join(root, "runs", str(cutoff_us))
-    new.write.mode("overwrite").parquet(run_path)
+    run_path = attempt_path(root, f"runs/{cutoff_us}")
+    new.write.mode("errorifexists").parquet(run_path)
     inserted = spark.read.parquet(run_path).count()
-    spark.createDataFrame([(cutoff_us,)], "cutoff_us bigint").coalesce(1) \
-        .write.mode("overwrite").json(os.path.join(root, "marks", str(cutoff_us)))
+    commit(spark, os.path.join(root, "_runs"), str(cutoff_us), run_path)
     return inserted
 
 

@@ -70,3 +70,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder name below the shared work area (not created)."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "aisle-work", *parts, uuid.uuid4().hex)
+
+
+def run_folder(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A new folder name for one run of job ``name``.
+
+    Below ``parent`` when given, else below the shared work area.  Runs never
+    write into an existing folder, so nothing a caller points at is replaced.
+    """
+    if parent is None:
+        return work_path(spark, name)
+    return os.path.join(parent, f"{name}-{uuid.uuid4().hex}")

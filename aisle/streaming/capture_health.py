@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.session import work_path
-from aisle.streaming.common import (batch_path, distinct_captures, read_batches, read_stream,
-                                    run_available)
+from aisle.streaming.common import (distinct_captures, read_batches, read_stream, run_available,
+                                    write_batch)
 
 COUNTS = "stage string, window_start timestamp, captures bigint, failed bigint"
 
@@ -18,16 +18,16 @@ def _stage(df: DataFrame, stage: str) -> DataFrame:
     return df.select(F.lit(stage).alias("stage"), "capture_id", "fetched_at", "status")
 
 
-def health_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def health_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Write the batch's capture and failure counts per stage and UTC hour.
 
     The stream has already dropped repeated captures, so the counts of all
     batches add up; a late row adds to its own hour.
     """
     failed = F.col("status").isNull() | (F.col("status") != 200)
-    (batch.groupBy("stage", F.window("fetched_at", "1 hour").start.alias("window_start"))
-     .agg(F.count(F.lit(1)).alias("captures"), F.count_if(failed).alias("failed"))
-     .write.mode("overwrite").parquet(batch_path(root, "counts", batch_id)))
+    counts = (batch.groupBy("stage", F.window("fetched_at", "1 hour").start.alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("captures"), F.count_if(failed).alias("failed")))
+    write_batch(spark, counts, root, "counts", batch_id)
 
 
 def health_table(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_capture_health(spark: SparkSession, data_dir: str, root: str | None =
     cats = _stage(read_stream(spark, data_dir, "category_captures", max_files_per_trigger), "category")
     lists = _stage(read_stream(spark, data_dir, "listing_captures", max_files_per_trigger), "listing")
     captures = distinct_captures(cats.unionByName(lists), "fetched_at", ["stage", "capture_id"])
-    stream = captures.writeStream.foreachBatch(lambda df, bid: health_batch(df, bid, root))
+    stream = captures.writeStream.foreachBatch(lambda df, bid: health_batch(spark, df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
     return health_table(spark, root)
 

@@ -3,19 +3,19 @@
 Capture tables arrive as Parquet files in a folder; each job reads them with
 ``readStream``, drops repeated captures with a watermarked de-duplication
 (state kept in the checkpoint) and handles every micro-batch in
-``foreachBatch``.  Outputs are written per batch id (overwriting that batch's
-folder), so a batch that is replayed after a failure replaces its own output
-and restarts from the checkpoint neither lose nor duplicate rows.
+``foreachBatch``.  Outputs are written once per batch id and committed, so a
+batch that is replayed after a failure neither duplicates nor loses rows,
+and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisle.operators.commits import commit, committed, write_once
 from aisle.schemas import INPUT_SCHEMAS
 from aisle.session import configure
 
@@ -53,20 +53,32 @@ def distinct_captures(stream: DataFrame, event_time: str, keys: list[str],
     return stream.withWatermark(event_time, late_bound).dropDuplicatesWithinWatermark(keys)
 
 
-def batch_path(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"batch_id={batch_id}")
+def write_batch(spark: SparkSession, df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Write one micro-batch's output ``name`` exactly once.
+
+    A replayed batch whose output is already committed writes nothing; one
+    that failed before its commit writes a fresh attempt, and the unfinished
+    one is never read.
+    """
+    records = os.path.join(root, "_commits", name)
+    if str(batch_id) in committed(spark, records):
+        return
+    commit(spark, records, str(batch_id), write_once(df, root, f"{name}/batch-{batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: str,
                  before: int | None = None) -> DataFrame:
-    """Union of the per-batch outputs ``name`` (optionally only batches < ``before``)."""
-    try:
-        df = spark.read.schema(schema + ", batch_id bigint").parquet(os.path.join(root, name))
-    except AnalysisException:
-        df = spark.createDataFrame([], schema + ", batch_id bigint")
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df
+    """Committed outputs ``name`` of all batches (optionally only batches < ``before``).
+
+    Adds ``batch_id``.
+    """
+    done = sorted((int(k), p) for k, p in committed(spark, os.path.join(root, "_commits", name)).items())
+    paths = [p for k, p in done if before is None or k < before]
+    if not paths:
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return (spark.read.schema(schema).parquet(*paths)
+            .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"),
+                                                     r"/batch-([0-9]+)/", 1).cast("bigint")))
 
 
 def run_available(query_builder, checkpoint: str):

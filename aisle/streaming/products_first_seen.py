@@ -11,8 +11,8 @@ from aisle.operators.loading import first_wins
 from aisle.plans.upserts import product_observations
 from aisle.schemas import PRODUCTS
 from aisle.session import work_path
-from aisle.streaming.common import (batch_path, distinct_captures, read_batches, read_stream,
-                                    run_available)
+from aisle.streaming.common import (distinct_captures, read_batches, read_stream, run_available,
+                                    write_batch)
 
 ORDER = ["ingested_at", "capture_id", "item_pos"]
 CANDIDATE_SCHEMA = ("ingested_at timestamp, capture_id bigint, item_pos int, "
@@ -33,8 +33,8 @@ def first_seen_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     better = (winners.join(current, "id", "left")
               .filter(F.col("_held").isNull() | (F.struct(*ORDER) < F.col("_held")))
               .drop("_held"))
-    better.select(*[c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]) \
-        .write.mode("overwrite").parquet(batch_path(root, "products", batch_id))
+    write_batch(spark, better.select(*[c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]),
+                root, "products", batch_id)
 
 
 def first_seen_candidates(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from aisle.operators import files, taxonomy
 from aisle.schemas import CAPTURES
 from aisle.session import work_path
 from aisle.sources import tables as T
-from aisle.streaming.common import batch_path, read_batches, read_stream, run_available
+from aisle.operators.commits import attempt_path, commit, committed
+from aisle.streaming.common import read_batches, read_stream, run_available, write_batch
 
 CAPTURE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CAPTURES.fields)
 
@@ -24,12 +25,22 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     A response the walk cannot read is skipped (and logged by the batch
     crawl), so one bad capture does not stop the stream.
     """
-    batch.write.mode("overwrite").parquet(batch_path(root, "captures", batch_id))
+    write_batch(spark, batch, root, "captures", batch_id)
+    records = os.path.join(root, "_commits", "snapshots")
+    if str(batch_id) in committed(spark, records):
+        return
     captures = read_batches(spark, root, "captures", CAPTURE_SCHEMA,
                             before=batch_id + 1).drop("batch_id")
     nodes = taxonomy.build_taxonomy(spark, home_pages, captures, on_break="skip")
-    files.write_taxonomy_snapshot(nodes, batch_path(root, "snapshots", batch_id))
-    files.write_taxonomy_snapshot(nodes, os.path.join(root, "current"))
+    snapshot = attempt_path(root, f"snapshots/batch-{batch_id}")
+    files.write_taxonomy_snapshot(nodes, snapshot)
+    commit(spark, records, str(batch_id), snapshot)
+
+
+def current_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot written by the latest committed batch."""
+    done = committed(spark, os.path.join(root, "_commits", "snapshots"))
+    return files.read_taxonomy_snapshot_dir(spark, done[max(done, key=int)])
 
 
 def stream_taxonomy_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -40,4 +51,4 @@ def stream_taxonomy_refresh(spark: SparkSession, data_dir: str, root: str | None
     stream = read_stream(spark, data_dir, "category_captures", max_files_per_trigger) \
         .writeStream.foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, root, pages))
     run_available(stream, os.path.join(root, "_checkpoint"))
-    return files.read_taxonomy_snapshot_dir(spark, os.path.join(root, "current"))
+    return current_forest(spark, root)

@@ -99,25 +99,13 @@ def test_refresh_keeps_untouched_files_and_snapshot_round_trip(spark, data_root)
 def test_refresh_catalog_restarts_to_the_same_tables(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     run = work_path(spark, "tests")
+    # A step that stopped before committing leaves an attempt folder behind.
+    spark.createDataFrame([("junk", None, "[]", True)], "file_name string, modified_at timestamp, "
+                          "content string, written boolean") \
+        .write.parquet(os.path.join(run, "product_files", "attempt-stopped"))
     once = sorted(map(tuple, load_jobs.refresh_catalog(spark, data, run).collect()))
     again = sorted(map(tuple, load_jobs.refresh_catalog(spark, data, run).collect()))
     fresh = sorted(map(tuple, load_jobs.refresh_catalog(spark, data).collect()))
     assert once == again == fresh
     prices = {r[0]: r[3] for r in once}
     assert all(isinstance(p, Decimal) for p in prices.values())
-
-
-def test_staged_output_replaces_only_categories_with_rows(spark):
-    out = os.path.join(work_path(spark, "tests"), "staged")
-    schema = "source_category_id bigint, item_pos int, id bigint"
-
-    def write(rows):
-        (spark.createDataFrame(rows, schema).repartition("source_category_id").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_category_id").json(out))
-
-    write([(1, 0, 10), (2, 0, 20), (2, 1, 21)])
-    write([(1, 0, 11)])
-    got = sorted((r["source_category_id"], r["item_pos"], r["id"])
-                 for r in spark.read.schema(schema).json(out).collect())
-    assert got == [(1, 0, 11), (2, 0, 20), (2, 1, 21)]
