@@ -61,9 +61,10 @@ def write_batch(spark: SparkSession, df: DataFrame, root: str, name: str, batch_
     one is never read.
     """
     records = os.path.join(root, "_commits", name)
-    if str(batch_id) in committed(spark, records):
+    done = committed(spark, records)
+    if str(batch_id) in done:
         return
-    commit(spark, records, str(batch_id), write_once(df, root, f"{name}/batch-{batch_id}"))
+    commit(spark, records, str(batch_id), write_once(df, root, f"{name}/batch-{batch_id}"), done)
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: str,
