@@ -31,8 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
     df = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
     if name in PARSED_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access read the table as it is
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
