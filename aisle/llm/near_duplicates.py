@@ -8,9 +8,9 @@ gives every document the smallest id in its group.
 
 A large group of copies shares its bands, and comparing all its pairs would
 cost the square of its size.  Instead the members of a band are compared with
-one pivot.  What that leaves open is settled by bounds: shingles that no other
-open set has can't be shared, so most pairs can be ruled out by counts alone.
-The pairs that remain possible are compared in full; none is dropped.
+one pivot, then with the most typical member.  What that leaves open is
+settled by an exact prefix join: with shingles ordered from rare to common,
+similar sets share one so early that only few pairs remain to be compared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.llm.text import lower_words, read_table, stored
@@ -27,7 +27,7 @@ from aisle.llm.text import lower_words, read_table, stored
 # 32 bands of 4 registers miss a pair of similarity 0.8 once in 20 million.
 BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
-SKETCH_COLUMNS = "node long, shingles array<long>, bands array<long>"
+SKETCH_COLUMNS = "node long, n long, bands array<long>"
 WORD_CACHE = 500_000
 
 
@@ -96,7 +96,7 @@ def band_hashes(registers: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: Column, length: int) -> Column:
-    """A struct of the set's own hash (null if empty), its shingles and its bands."""
+    """A struct of the shingle set's own hash (null if empty), its size and its bands."""
 
     @F.pandas_udf(SKETCH_COLUMNS)
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -109,15 +109,28 @@ def sketch(text: Column, length: int) -> Column:
                 shingles = shingle_hashes(lower_words(text), length, hashes)
                 if len(shingles):
                     node = np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)
-                    rows.append((node, shingles.view(np.int64), band_hashes(signature(shingles)).view(np.int64)))
+                    rows.append((node, len(shingles), band_hashes(signature(shingles)).view(np.int64)))
                 else:
-                    rows.append((None, shingles.view(np.int64), shingles.view(np.int64)))
-            frame = pd.DataFrame(rows, columns=["node", "shingles", "bands"])
-            yield frame.astype({"node": "Int64"})
+                    rows.append((None, 0, shingles.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["node", "n", "bands"]).astype({"node": "Int64"})
 
     return sketches(text)
 
 
+def full_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``node`` and ``shingles`` of the texts whose hash ``_text`` is in ``wanted``."""
+
+    @F.pandas_udf("array<long>")
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts in batches:
+            yield pd.Series([shingle_hashes(lower_words(text), length, hashes).view(np.int64) for text in texts],
+                            dtype=object)
+
+    texts = docs.select(F.xxhash64("text").alias("_text"), "text").join(wanted, "_text").dropDuplicates(["_text"])
+    return texts.select("node", shingles("text").alias("shingles"))
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets share at least ``percent`` of their union."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
@@ -165,52 +178,67 @@ def unsettled(members: DataFrame) -> DataFrame:
     return members.join(split, "band", "left_semi")
 
 
-def possible(n_a: str, own_a: str, n_b: str, own_b: str, percent: int) -> Column:
-    """Whether two sets can be similar, by their sizes and the shingles that only they have."""
-    shared = F.least(F.col(n_a) - F.col(own_a), F.col(n_b) - F.col(own_b))
-    return 100 * shared >= percent * (F.col(n_a) + F.col(n_b) - shared)
+def ordered_prefixes(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set with their places, as many as must hold one that a similar set shares.
 
+    ``typical`` is how often the set's shingles occur on average.
+    """
+    shingles = sets.join(nodes, "node", "left_semi").select(
+        "node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    sized = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
+    placed = sized.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("uses", "shingle")))
+    placed = placed.withColumn("typical", F.avg("uses").over(Window.partitionBy("node")))
+    return placed.filter(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).drop("uses")
+
+
+def prefix_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that can be similar.
 
-def find_links(sets: DataFrame, percent: int) -> DataFrame:
+    At the first shingle that two sets share, no more than the rest of either
+    set can follow; pairs for which that is too little are left out.
+    """
+    mixed = (prefixes.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter("low < high").select("shingle"))
+    one = prefixes.join(mixed, "shingle", "left_semi").select("shingle", "node", "root", "n", "place")
+    two = one.toDF("shingle", "node_b", "root_b", "n_b", "place_b")
+    most = 1 + F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+    return (one.join(two, (one["shingle"] == two["shingle"]) & (F.col("node") < F.col("node_b"))
+                     & (F.col("root") != F.col("root_b"))
+                     & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_b"))))
+            .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
+def find_links(docs: DataFrame, found: DataFrame, length: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets connected by candidate pairs of enough similarity.
 
-    ``sets`` has distinct ``node``s with ``shingles`` and ``bands``.
+    ``found`` has ``node``, ``n``, ``bands`` and ``_text`` of each document.
     """
-    members = sets.select("node", F.size("shingles").alias("n"), F.explode("bands").alias("band"))
+    nodes = found.filter("node is not null").dropDuplicates(["node"])
+    members = nodes.select("node", "_text", "n", F.explode("bands").alias("band"))
+    sized = 100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")
     # Every band's member of lowest hash is compared with all others.
     pivots = (members.groupBy("band").agg(F.min(F.struct(F.xxhash64("node"), "node", "n")).alias("p"),
                                           F.count("*").alias("size"))
               .filter("size > 1").select("band", "size", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n")))
-    rest = stored(members.join(pivots, "band").filter("node != pivot"))
-    sized = 100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")
+    shared = stored(members.join(pivots, "band"))
+    sets = stored(full_sets(docs, shared.select("node", "_text").distinct(), length))
+    rest = shared.filter("node != pivot")
     pairs = rest.filter(sized).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = stored(confirm(pairs, sets, percent))
     rest = stored(unsettled(with_roots(rest.filter("size > 2").select("node", "n", "band"), links)))
     if rest.isEmpty():
         return links
-    # Count the shingles that no other open set has, and compare with the most typical member.
-    nodes = rest.select("node").distinct()
-    own = (sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("node"))
-           .filter("sets = 1").groupBy("node").agg(F.count("*").cast("int").alias("own")))
-    rest = stored(rest.join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0))))
-    typical = (rest.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("n"), "node", "n", "own", "root")).alias("p"))
+    # The same with the member whose shingles are most common.
+    prefixes = stored(ordered_prefixes(sets, rest.select("node").distinct(), percent))
+    rest = rest.join(prefixes.filter("place = 1").select("node", "typical"), "node")
+    typical = (rest.groupBy("band").agg(F.max(F.struct("typical", "node", "n", "root")).alias("p"))
                .select("band", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"),
-                       F.col("p.own").alias("pivot_own"), F.col("p.root").alias("pivot_root")))
-    rest = rest.join(typical, "band").filter("node != pivot")
-    pairs = (rest.filter((F.col("root") != F.col("pivot_root")) & possible("n", "own", "pivot_n", "pivot_own", percent))
+                       F.col("p.root").alias("pivot_root")))
+    pairs = (rest.join(typical, "band").filter(sized & (F.col("root") != F.col("pivot_root")))
              .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
     links = stored(links.union(confirm(pairs, sets, percent)))
-    rest = stored(unsettled(with_roots(rest.select("node", "n", "own", "band"), links)))
-    # Sizes that occur in a band show which members can have any partner left there.
-    kinds = (rest.groupBy("band", F.col("n").alias("n_b"), F.col("own").alias("own_b"))
-             .agg(F.min("root").alias("low"), F.max("root").alias("high")))
-    asking = (rest.join(kinds, "band").filter(possible("n", "own", "n_b", "own_b", percent))
-              .filter("low != root or high != root"))
-    partners = rest.select("band", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b"),
-                           F.col("root").alias("root_b"))
-    pairs = (asking.join(partners, ["band", "n_b", "own_b"]).filter("node < b and root != root_b")
-             .select(F.col("node").alias("a"), "b").distinct())
+    # All that is still possible between different groups.
+    pairs = prefix_pairs(stored(with_roots(prefixes, links)), percent)
     return stored(links.union(confirm(pairs, sets, percent)))
 
 
@@ -224,11 +252,10 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     with nothing.  Rows without an id keep their place in a group but don't
     name it.  Repeated rows stay.  Other columns are left out.
     """
-    found = stored((docs.select("doc_id", F.xxhash64("text").alias("_text"), sketch(docs["text"], shingle_words).alias("s"))
-             .select("doc_id", "_text", "s.*")))
-    sets = found.filter("node is not null").dropDuplicates(["node"]).select("node", "shingles", "bands")
-    narrow = found.select("doc_id", "_text", "node", F.size("shingles").cast("long").alias("n_shingles"))
-    rooted = with_roots(narrow, find_links(sets, percent))
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("_text"), sketch(docs["text"], shingle_words).alias("s"))
+                   .select("doc_id", "_text", "s.*"))
+    rooted = with_roots(found.select("doc_id", "_text", "node", F.col("n").alias("n_shingles")),
+                        find_links(docs, found, shingle_words, percent))
     names = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (rooted.join(names, "root", "left")
             .select("doc_id", "_text", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")))
