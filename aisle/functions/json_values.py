@@ -16,23 +16,27 @@ NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 INTEGER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 
+# Stands after a text to show that it ended where it should.
+END_MARKER = "end-of-text-7c1d0f"
+
 
 def with_parsed(df: DataFrame, text: str, out: str, when: Column | None = None) -> DataFrame:
     """Add ``out``: the JSON text in column ``text`` parsed into a variant.
 
     NULL when the text is not exactly one JSON value.  Spark's parser accepts
-    trailing text after a complete value; wrapping the text in brackets turns
-    such text into a syntax error or a second element, so a single parse both
-    validates and extracts the value.  The parse is materialised in its own
+    trailing text after a complete value.  The text is therefore parsed as the
+    first element of an array with a marker after it: whatever else the text
+    holds, a stray bracket included, keeps the marker from the second place.  The parse is materialised in its own
     column so later expressions reference it instead of parsing again.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{END_MARKER}"]')))
     if when is not None:
         wrapped = F.when(when, wrapped)
     tmp = f"_{out}_wrapped"
     w = F.col(tmp)
     return (df.withColumn(tmp, wrapped)
-            .withColumn(out, F.when(F.try_variant_get(w, "$[1]", "variant").isNull(),
+            .withColumn(out, F.when((F.try_variant_get(w, "$[1]", "string") == END_MARKER)
+                                    & F.try_variant_get(w, "$[2]", "variant").isNull(),
                                     F.try_variant_get(w, "$[0]", "variant")))
             .drop(tmp))
 

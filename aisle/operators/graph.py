@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 from aisle.session import checkpoint_dir, work_path
 
-DEFAULT_MAX_ROUNDS = 256
 
-
-def transitive_closure(spark: SparkSession, edges: DataFrame,
-                       max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def transitive_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """All (ancestor, descendant, distance) pairs reachable over ``edges``.
 
     ``edges`` has (parent, child).  Breadth-first: round k adds the pairs whose
@@ -28,7 +25,7 @@ def transitive_closure(spark: SparkSession, edges: DataFrame,
     e.select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"),
              F.lit(1).alias("distance")).write.parquet(path)
     frontier = spark.read.parquet(path)
-    for _ in range(max_rounds):
+    while True:
         known = spark.read.parquet(path)
         step = (frontier.alias("f").join(e.alias("e"), F.col("f.descendant") == F.col("e.parent"))
                 .select(F.col("f.ancestor").alias("ancestor"),
@@ -41,12 +38,10 @@ def transitive_closure(spark: SparkSession, edges: DataFrame,
             break
         new.write.mode("append").parquet(path)
         frontier = new
-    else:
-        raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
     return spark.read.parquet(path)
 
 
-def chain_depths(spark: SparkSession, rows: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def chain_depths(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Depth of each (id, parent_id) row by following parent links.
 
     1 for a row without parent, else 1 + the parent's depth.  Rows whose chain
@@ -58,7 +53,7 @@ def chain_depths(spark: SparkSession, rows: DataFrame, max_rounds: int = DEFAULT
     path = work_path(spark, "chain_depths")
     base.filter(F.col("parent_id").isNull()).select("id", F.lit(1).alias("depth")).write.parquet(path)
     frontier = spark.read.parquet(path)
-    for _ in range(max_rounds):
+    while True:
         resolved = spark.read.parquet(path)
         nxt = (base.alias("b").join(frontier.alias("f"), F.col("b.parent_id") == F.col("f.id"))
                .select(F.col("b.id").alias("id"), (F.col("f.depth") + 1).alias("depth"))

@@ -24,7 +24,6 @@ from aisle.operators.selection import chosen_category_captures
 from aisle.session import checkpoint_dir
 
 NODE_COLUMNS = ["ord", "id", "name", "parent_id", "level", "is_leaf", "url_path"]
-DEFAULT_MAX_DEPTH = 64
 
 
 class CrawlError(RuntimeError):
@@ -66,13 +65,13 @@ def children_edges(category_captures: DataFrame) -> DataFrame:
 
 
 def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
-           max_depth: int = DEFAULT_MAX_DEPTH, on_break: str = "fail") -> DataFrame:
+           on_break: str = "fail") -> DataFrame:
     """Walk from ``roots`` (node rows) through ``edges`` until no node expands.
 
     A node is expanded unless its ``is_leaf`` is true or it repeats an
     ancestor.  ``on_break='fail'`` raises ``CrawlError`` when a reached
     response breaks the crawl; ``'skip'`` treats it as having no children.
-    Raises when the tree is deeper than ``max_depth``.
+    Ancestor arrays end cycles, so the walk ends at whatever depth the tree has.
     """
     checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,7 +80,7 @@ def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
              .withColumn("_expand", F.lit(True))
              .checkpoint())
     levels = [level]
-    for _ in range(max_depth):
+    while True:
         frontier = level.filter(F.col("_expand")).select("ord", "id", "level", "_path").alias("f")
         f, e = (lambda c: F.col("f." + c)), (lambda c: F.col("e." + c))
         step = frontier.join(edges.alias("e"), f("id") == e("parent_key")).select(
@@ -103,8 +102,6 @@ def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
             levels.append(level)
         if stats["open"] == 0:
             break
-    else:
-        raise CrawlError(f"the category tree is deeper than {max_depth} levels")
     out = levels[0]
     for more in levels[1:]:
         out = out.unionByName(more)
@@ -112,10 +109,10 @@ def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
 
 
 def build_taxonomy(spark: SparkSession, home_pages: DataFrame, category_captures: DataFrame,
-                   max_depth: int = DEFAULT_MAX_DEPTH, on_break: str = "fail") -> DataFrame:
+                   on_break: str = "fail") -> DataFrame:
     """The category forest in crawl order (bag of node rows with ``ord``)."""
     roots = root_nodes(root_ids(home_pages))
-    return expand(spark, roots, children_edges(category_captures), max_depth, on_break)
+    return expand(spark, roots, children_edges(category_captures), on_break)
 
 
 def run_counts(nodes: DataFrame) -> DataFrame:

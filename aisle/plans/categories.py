@@ -11,7 +11,7 @@ from aisle.operators.responses import OK, analyze_children
 from aisle.operators.selection import chosen_category_captures
 from aisle.operators.taxonomy import first_node_per_id, is_leaf_row
 from aisle.plans.crawl import parse_category_children, taxonomy_nodes
-from aisle.plans.loading import snapshot_nodes
+from aisle.plans.loading import readable_snapshots, snapshot_nodes
 from aisle.sources import tables as T
 
 
@@ -197,7 +197,7 @@ def taxonomy_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.min(F.struct("pos", "name", "parent_id", "written_at")).alias("n"))
              .select("snapshot_id", "id", "n.name", "n.parent_id"))
     # One row per readable snapshot; the ordering window spans snapshot files only.
-    readable = rows.select("snapshot_id", "written_at").distinct()
+    readable = readable_snapshots(T.taxonomy_snapshots(spark, data_dir))
     order = Window.orderBy("written_at", "snapshot_id")
     chain = readable.select("snapshot_id",
                             F.lag("snapshot_id").over(order).alias("previous_snapshot_id")) \
@@ -255,7 +255,9 @@ def category_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select(F.col("c.id").alias("id"), F.col("c.name").alias("name"),
                         F.col("fetched_at").alias("seen_at")))
     snapshots = (snapshot_nodes(T.taxonomy_snapshots(spark, data_dir))
-                 .filter(~F.col("name").startswith("ROOT_"))
+                 .filter(~F.coalesce((F.col("level") == 1)
+                                     & (F.col("name") == F.concat(F.lit("ROOT_"), F.col("id").cast("string"))),
+                                     F.lit(False)))
                  .select("id", "name", F.col("written_at").alias("seen_at")))
     names = captured.unionByName(snapshots).filter(F.col("id").isNotNull() & F.col("name").isNotNull())
     return (names.groupBy("id", "name")

@@ -213,9 +213,13 @@ def discount_consistency(spark: SparkSession, data_dir: str, tolerance: int = 1)
     items = _items(spark, data_dir).filter(
         F.col("price").isNotNull() & F.col("original_price").isNotNull()
         & F.col("discount_rate").isNotNull() & (F.col("original_price") > 0))
-    expected = F.round(F.lit(100) * (F.lit(1) - F.col("price") / F.col("original_price")), 0)
-    return (items.withColumn("expected", expected.cast("int"))
-            .filter(F.abs(F.col("discount_rate") - F.col("expected")) > tolerance)
+    # 100 * off / original rounded half up, as a whole division without rounding on the way.
+    off, original = F.col("original_price") - F.col("price"), F.col("original_price")
+    halves, unit = 200 * F.abs(off) + original, 2 * original
+    expected = F.signum(off).cast("decimal(1,0)") * ((halves - halves % unit) / unit)
+    return (items.withColumn("_expected", expected)
+            .filter(F.abs(F.col("discount_rate") - F.col("_expected")) > tolerance)
+            .withColumn("expected", F.col("_expected").try_cast("int"))
             .select("capture_id", "item_pos", "id", "price", "original_price",
                     "discount_rate", "expected"))
 

@@ -43,7 +43,7 @@ def stream_capture_health(spark: SparkSession, data_dir: str, root: str | None =
     root = root or work_path(spark, "stream_capture_health")
     cats = _stage(read_stream(spark, data_dir, "category_captures", max_files_per_trigger), "category")
     lists = _stage(read_stream(spark, data_dir, "listing_captures", max_files_per_trigger), "listing")
-    captures = distinct_captures(cats.unionByName(lists), "fetched_at", ["stage", "capture_id"])
+    captures = distinct_captures(cats.unionByName(lists), ["stage", "capture_id"])
     stream = captures.writeStream.foreachBatch(lambda df, bid: health_batch(spark, df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
     return health_table(spark, root)

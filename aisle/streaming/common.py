@@ -1,8 +1,8 @@
 """Shared pieces of the streaming jobs.
 
 Capture tables arrive as Parquet files in a folder; each job reads them with
-``readStream``, drops repeated captures with a watermarked de-duplication
-(state kept in the checkpoint) and handles every micro-batch in
+``readStream``, drops repeated captures by their keys (state kept in the
+checkpoint) and handles every micro-batch in
 ``foreachBatch``.  Outputs are written once per batch id and committed, so a
 batch that is replayed after a failure neither duplicates nor loses rows,
 and nothing is ever overwritten.
@@ -24,33 +24,24 @@ def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``.
 
-    Files named ``<table>.parquet`` or kept under ``<table>/`` are read with
-    the table's declared schema.
+    The table is a file or folder named ``<table>.parquet``, or a folder
+    ``<table>``; it is read with its declared schema.
     """
     configure(spark)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sub = os.path.join(folder, table)
-    if os.path.isdir(sub):
-        return reader.parquet(sub)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{{{table},{table}.parquet}}"))
 
 
-# Copies of a capture share its timestamps; rows arrive at most a few days
-# late, so a week of de-duplication state covers every copy.
-DEFAULT_LATE_BOUND = "7 days"
+def distinct_captures(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeated captures from a stream, however late a copy or a first row arrives.
 
-
-def distinct_captures(stream: DataFrame, event_time: str, keys: list[str],
-                      late_bound: str = DEFAULT_LATE_BOUND) -> DataFrame:
-    """Drop repeated captures from a stream with bounded state.
-
-    The state store remembers each key until the watermark on ``event_time``
-    passes it; copies carry the same event time as the first row, so they
-    are always dropped, and the state does not grow with the whole history.
+    The state store keeps the ``keys`` of all captures seen, and nothing else
+    of them.  A watermark would bound it, but would also lose rows from files
+    that are read out of time order.
     """
-    return stream.withWatermark(event_time, late_bound).dropDuplicatesWithinWatermark(keys)
+    return stream.dropDuplicates(keys)
 
 
 def write_batch(spark: SparkSession, df: DataFrame, root: str, name: str, batch_id: int) -> None:

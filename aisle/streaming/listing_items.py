@@ -33,7 +33,7 @@ def stream_listing_items(spark: SparkSession, data_dir: str, root: str | None =
     root = root or work_path(spark, "stream_listing_items")
     captures = distinct_captures(read_stream(spark, data_dir, "listing_captures",
                                              max_files_per_trigger),
-                                 "ingested_at", ["capture_id"])
+                                 ["capture_id"])
     stream = captures.writeStream.foreachBatch(lambda df, bid: items_batch(spark, df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
     return item_table(spark, root)

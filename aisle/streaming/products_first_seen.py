@@ -53,7 +53,7 @@ def stream_products_first_seen(spark: SparkSession, data_dir: str, root: str | N
     root = root or work_path(spark, "stream_products_first_seen")
     captures = distinct_captures(read_stream(spark, data_dir, "listing_captures",
                                              max_files_per_trigger),
-                                 "ingested_at", ["capture_id"])
+                                 ["capture_id"])
     stream = captures.writeStream.foreachBatch(
         lambda df, bid: first_seen_batch(spark, df, bid, root))
     run_available(stream, os.path.join(root, "_checkpoint"))
