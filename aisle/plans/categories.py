@@ -255,7 +255,7 @@ def category_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select(F.col("c.id").alias("id"), F.col("c.name").alias("name"),
                         F.col("fetched_at").alias("seen_at")))
     snapshots = (snapshot_nodes(T.taxonomy_snapshots(spark, data_dir))
-                 .filter(~F.coalesce((F.col("level") == 1)
+                 .filter(~F.coalesce((F.coalesce("level", F.lit(1)) == 1)
                                      & (F.col("name") == F.concat(F.lit("ROOT_"), F.col("id").cast("string"))),
                                      F.lit(False)))
                  .select("id", "name", F.col("written_at").alias("seen_at")))
