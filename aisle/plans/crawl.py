@@ -9,6 +9,8 @@ put them in a new folder below the shared work area named by
 from __future__ import annotations
 
 import os
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 from aisle.functions import json_values as J
 from aisle.functions.urls import children_url, listing_url
 from aisle.operators import files, links, taxonomy
+from aisle.operators.commits import commit, committed
 from aisle.operators.responses import OK, analyze_children, analyze_listings, explode_items
 from aisle.operators.selection import (chosen_category_captures, first_per_key,
                                        keyed_category_captures, keyed_listing_captures)
 from aisle.schemas import PRODUCT_COLUMNS
-from aisle.session import configure, run_folder
+from aisle.session import configure, run_folder, work_path
 from aisle.sources import tables as T
 
 DEFAULT_LEAF_LIMIT = 10
@@ -166,6 +169,19 @@ def refetch_failed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         *keys, F.col("first.capture_id").alias("failed_capture_id"), "later_ok_capture_id")
 
 
+# ---------------------------------------------------------------- finished runs
+
+def _record_run(spark: SparkSession, parent: str | None, job: str, output: str) -> None:
+    """Note in ``parent`` that a run of ``job`` finished; runs without a parent folder aren't followed."""
+    if parent is not None:
+        commit(spark, os.path.join(parent, f"_{job}"), f"{time.time_ns():020d}", output, {})
+
+
+def _recorded_runs(spark: SparkSession, parent: str, job: str) -> list[str]:
+    """Outputs of the finished runs of ``job`` in ``parent``, oldest first."""
+    return [path for _, path in sorted(committed(spark, os.path.join(parent, f"_{job}")).items())]
+
+
 # ---------------------------------------------------------------- taxonomy
 
 def taxonomy_nodes(spark: SparkSession, data_dir: str, on_break: str = "fail") -> DataFrame:
@@ -192,10 +208,11 @@ def build_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Build the forest and write it as a new taxonomy snapshot, with rejects and counts.
 
     Each run writes a new folder (below ``out_dir`` when given); the newest
-    snapshot supersedes older ones without deleting them.  Returns the
-    snapshot as written: ord, id, name, parent_id, level, is_leaf, url_path.
+    snapshot supersedes older ones without deleting them, and
+    ``current_taxonomy`` reads it.  Returns the snapshot as written: ord, id,
+    name, parent_id, level, is_leaf, url_path.
     """
-    out_dir = run_folder(spark, "build_taxonomy", out_dir)
+    parent, out_dir = out_dir, run_folder(spark, "build_taxonomy", out_dir)
     nodes = taxonomy_nodes(spark, data_dir)
     snapshot = os.path.join(out_dir, "taxonomy")
     files.write_taxonomy_snapshot(nodes, snapshot)
@@ -204,9 +221,15 @@ def build_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                       os.path.join(out_dir, "rejects"))
     counts = taxonomy.run_counts(written).first()
     files.write_counts(spark, os.path.join(out_dir, "counts"), counts.asDict())
+    _record_run(spark, parent, "build_taxonomy", snapshot)
     return written
 
 
+def current_taxonomy(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The snapshot of the last finished ``build_taxonomy`` run below ``out_dir``."""
+    return files.read_taxonomy_snapshot_dir(spark, _recorded_runs(spark, out_dir, "build_taxonomy")[-1])
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes and leaves of the forest, duplicates included."""
     return taxonomy.run_counts(taxonomy_nodes(spark, data_dir))
@@ -249,17 +272,24 @@ def missing_capture_requests(spark: SparkSession, data_dir: str,
 def leaf_listing_responses(nodes: DataFrame, listing_captures: DataFrame) -> DataFrame:
     """Per distinct leaf id: its chosen page-1 listing capture, analysed.
 
-    Leaves without a capture are kept with NULL capture columns.  The
-    captures are narrowed to leaf pages 1 before the per-key choice, so only
-    the chosen bodies are parsed.
+    Leaves without a capture are kept with NULL capture columns.  The choice
+    reads urls and ids only and is written down, one small row per leaf;
+    knowing its size, Spark fetches the chosen bodies without shuffling others.
     """
-    leaves = taxonomy.leaf_ids(nodes).withColumnRenamed("id", "leaf_id")
+    spark = nodes.sparkSession
     page1 = (keyed_listing_captures(listing_captures)
-             .filter((F.col("page") == 1) & F.col("source_category_id").isNotNull()))
-    page1 = page1.join(leaves, page1["source_category_id"] == leaves["leaf_id"], "left_semi")
-    chosen = first_per_key(page1, ["source_category_id"], [F.col("capture_id")])
-    analyzed = analyze_listings(chosen.drop("page"))
-    return leaves.join(analyzed, leaves["leaf_id"] == analyzed["source_category_id"], "left")
+             .filter((F.col("page") == 1) & F.col("source_category_id").isNotNull()).drop("page"))
+    first = page1.groupBy(F.col("source_category_id").alias("leaf_id")).agg(
+        F.min(F.struct("capture_id")).alias("_first"))
+    path = work_path(spark, "leaf_listings")
+    (taxonomy.leaf_ids(nodes).withColumnRenamed("id", "leaf_id").join(first, "leaf_id", "left")
+     .select("leaf_id", F.col("_first.capture_id").alias("_first")).write.parquet(path))
+    leaves = spark.read.schema("leaf_id bigint, _first bigint").parquet(path)
+    chosen = page1.join(leaves, (F.col("source_category_id") == F.col("leaf_id"))
+                        & F.col("capture_id").eqNullSafe(F.col("_first")), "left_semi")
+    # A capture may be stored more than once.
+    analyzed = analyze_listings(first_per_key(chosen, ["source_category_id"], [F.col("capture_id")]))
+    return leaves.select("leaf_id").join(analyzed, F.col("leaf_id") == F.col("source_category_id"), "left")
 
 
 def select_leaf_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,11 +327,11 @@ def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None
     """Flatten page 1 of every leaf's listing into staged product rows.
 
     Writes this run's staged rows partitioned by requested category into a
-    new run folder (categories without rows get no partition; the folder
-    form that keeps older files is ``refresh_product_files``); logs skipped
-    listings and the leaf count.  Returns the staged rows.
+    new run folder (categories without rows get no partition); logs skipped
+    listings and the leaf count.  Returns the staged rows.  Where runs share
+    ``out_dir``, ``current_leaf_products`` reads the newest rows per category.
     """
-    out_dir = run_folder(spark, "crawl_leaf_products", out_dir)
+    parent, out_dir = out_dir, run_folder(spark, "crawl_leaf_products", out_dir)
     nodes = taxonomy_nodes(spark, data_dir)
     # One analysed response per leaf, reused by the staged rows and the log.
     responses = leaf_listing_responses(nodes, T.listing_captures(spark, data_dir)).checkpoint()
@@ -312,6 +342,12 @@ def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None
     files.write_table(listing_rejects(responses), os.path.join(out_dir, "rejects"))
     n_leaves = taxonomy.run_counts(nodes).first()["n_leaves"]
     files.write_counts(spark, os.path.join(out_dir, "counts"), {"n_leaves": n_leaves})
+    _record_run(spark, parent, "crawl_leaf_products", staged_dir)
+    return read_staged(spark, staged_dir)
+
+
+def read_staged(spark: SparkSession, staged_dir: str) -> DataFrame:
+    """The staged product rows that one run wrote."""
     schema = ("item_pos int, id bigint, sku string, name string, price decimal(38,6), "
               "original_price decimal(38,6), discount_rate decimal(38,6), "
               "rating_average decimal(38,6), review_count int, quantity_sold int, "
@@ -319,3 +355,12 @@ def crawl_leaf_products(spark: SparkSession, data_dir: str, out_dir: str | None
               "source_category_id bigint")
     return (spark.read.schema(schema).json(staged_dir)
             .select("source_category_id", "item_pos", *PRODUCT_COLUMNS))
+
+
+def current_leaf_products(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per category, the staged rows of the last finished run below ``out_dir`` that had any."""
+    runs = [read_staged(spark, path).withColumn("_run", F.lit(number))
+            for number, path in enumerate(_recorded_runs(spark, out_dir, "crawl_leaf_products"))]
+    rows = reduce(DataFrame.unionByName, runs)
+    newest = rows.groupBy("source_category_id").agg(F.max("_run").alias("_run"))
+    return rows.join(newest, ["source_category_id", "_run"], "left_semi").drop("_run")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.operators.listings import latest_per, listing_items
-from aisle.operators.loading import first_wins
+from aisle.operators.loading import ensure_table, first_wins, table_parts
 from aisle.schemas import PRODUCTS
 from aisle.operators.commits import attempt_path, commit, committed
 from aisle.session import work_path
@@ -83,7 +82,7 @@ def _runs(spark: SparkSession, root: str) -> dict[int, str]:
 
 def incremental_table(spark: SparkSession, root: str) -> DataFrame:
     """The product table of an incremental load: seed plus committed runs."""
-    paths = [os.path.join(root, "seed")] + [p for _, p in sorted(_runs(spark, root).items())]
+    paths = table_parts(spark, os.path.join(root, "seed")) + [p for _, p in sorted(_runs(spark, root).items())]
     return spark.read.schema(PRODUCTS).parquet(*paths)
 
 
@@ -96,11 +95,7 @@ def incremental_run(spark: SparkSession, captures: DataFrame, root: str, cutoff_
     and repeating the run writes a fresh folder.  Returns the number of
     inserted rows.
     """
-    try:
-        spark.read.parquet(os.path.join(root, "seed")).limit(0).collect()
-    except AnalysisException:
-        (seed if seed is not None else spark.createDataFrame([], PRODUCTS)) \
-            .select(*PRODUCTS.fieldNames()).write.mode("errorifexists").parquet(os.path.join(root, "seed"))
+    ensure_table(spark, os.path.join(root, "seed"), PRODUCTS, seed)
     runs = _runs(spark, root)
     last = max(runs) if runs else None
     if last is not None and cutoff_us <= last:

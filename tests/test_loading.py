@@ -1,14 +1,16 @@
+import json
 import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from aisle.operators import files, loading
+from aisle.plans import crawl, upserts
 from aisle.plans import loading as load_jobs
-from aisle.schemas import DIM_CATEGORY, PRODUCTS, PRODUCT_FILES
+from aisle.schemas import CAPTURES, DIM_CATEGORY, PRODUCTS, PRODUCT_FILES
 from aisle.session import work_path
 
-from conftest import BASE
+from conftest import BASE, capture_rows, home_rows
 from golden import TAXONOMY
 
 NODE_SCHEMA = ("ord array<bigint>, id bigint, name string, parent_id bigint, level int, "
@@ -25,7 +27,7 @@ def test_category_load_is_insert_if_absent_and_idempotent(spark):
     for _ in range(2):
         loading.append_new_keys(spark, path, DIM_CATEGORY, loading.category_load_batch(nodes),
                                 "category_id")
-    table = {r["category_id"]: r for r in spark.read.parquet(path).collect()}
+    table = {r["category_id"]: r for r in loading.read_table(spark, path, DIM_CATEGORY).collect()}
     assert sorted(table) == [3, 20, 31, 32, 201, 202, 311]
     assert table[31]["name"] == "stored name"
     assert table[201]["is_leaf"] is None and table[3]["is_leaf"] is False
@@ -40,7 +42,6 @@ def _folder(spark, files_):
 def _product(pid, **kw):
     fields = {"id": pid, "sku": f"s{pid}", "name": f"n{pid}", "price": 10, "category_id": "7"}
     fields.update(kw)
-    import json
     return json.dumps(fields)
 
 
@@ -76,9 +77,9 @@ def test_product_load_twice_equals_once(spark, data_root):
     second = load_jobs.load_products(spark, data, path).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     stored = load_jobs.T.stored_products(spark, data)
-    assert stored.subtract(spark.read.schema(PRODUCTS).parquet(path)).count() == 0
-    ids = spark.read.parquet(path).groupBy("id").count().filter("count > 1").count()
-    assert ids == 0
+    table = loading.read_table(spark, path, PRODUCTS)
+    assert stored.subtract(table).count() == 0
+    assert table.groupBy("id").count().filter("count > 1").count() == 0
 
 
 def test_refresh_keeps_untouched_files_and_snapshot_round_trip(spark, data_root):
@@ -103,9 +104,61 @@ def test_refresh_catalog_restarts_to_the_same_tables(spark, data_root):
     spark.createDataFrame([("junk", None, "[]", True)], "file_name string, modified_at timestamp, "
                           "content string, written boolean") \
         .write.parquet(os.path.join(run, "product_files", "attempt-stopped"))
+    # So does the first write of either table.
+    for table, schema in (("dim_category", DIM_CATEGORY), ("products", PRODUCTS)):
+        spark.createDataFrame([], schema).write.parquet(os.path.join(run, table, "parts", "attempt-stopped"))
     once = sorted(map(tuple, load_jobs.refresh_catalog(spark, data, run).collect()))
     again = sorted(map(tuple, load_jobs.refresh_catalog(spark, data, run).collect()))
     fresh = sorted(map(tuple, load_jobs.refresh_catalog(spark, data).collect()))
     assert once == again == fresh
+    categories = loading.read_table(spark, os.path.join(run, "dim_category"), DIM_CATEGORY)
+    assert load_jobs.T.stored_categories(spark, data).subtract(categories).count() == 0
     prices = {r[0]: r[3] for r in once}
     assert all(isinstance(p, Decimal) for p in prices.values())
+
+
+def test_incremental_load_starts_again_after_a_stopped_first_write(spark, data_root):
+    data, root = os.path.join(data_root, "sf0.001"), work_path(spark, "tests")
+    spark.createDataFrame([], PRODUCTS).write.parquet(os.path.join(root, "seed", "parts", "attempt-stopped"))
+    restarted = upserts.incremental_products_load(spark, data, root, runs=2)
+    fresh = upserts.incremental_products_load(spark, data, runs=2)
+    assert sorted(map(tuple, restarted.collect())) == sorted(map(tuple, fresh.collect()))
+    assert load_jobs.T.stored_products(spark, data).subtract(restarted).count() == 0
+
+
+def _shop(spark, names, listings):
+    """A made-up shop with one root (1) and leaves (11, 12), written as input tables."""
+    folder = work_path(spark, "tests")
+    children = [{"id": i, "name": name, "parent_id": 1, "is_leaf": True} for i, name in names.items()]
+    home_rows(spark, ['<a href="/x/c1">x</a>']).write.parquet(f"{folder}/home_pages.parquet")
+    capture_rows(spark, [(1, 1, 200, json.dumps({"data": children}))]).write.parquet(
+        f"{folder}/category_captures.parquet")
+    capture_rows(spark, listings, kind="listing").write.parquet(f"{folder}/listing_captures.parquet")
+    return folder
+
+
+def test_readers_follow_the_newest_finished_run(spark):
+    out = work_path(spark, "tests")
+    body = lambda *ids: json.dumps({"data": [{"id": i, "name": "n"} for i in ids]})
+    first = _shop(spark, {11: "a", 12: "b"}, [
+        (7, 11, 200, body(3)), (5, 11, 200, body(1, 2)), (5, 11, 200, body(1, 2)), (6, 12, 200, body(9)),
+        (1, 11, 200, body(4), 1, 2)])
+    second = _shop(spark, {11: "a", 12: "c"}, [(8, 11, 500, "busy"), (9, 12, 200, body(8))])
+    for folder in (first, second):
+        crawl.build_taxonomy(spark, folder, out)
+        crawl.crawl_leaf_products(spark, folder, out)
+    assert {r["id"]: r["name"] for r in crawl.current_taxonomy(spark, out).collect() if r["id"] != 1} == {
+        11: "a", 12: "c"}
+    rows = crawl.current_leaf_products(spark, out).collect()
+    assert sorted((r["source_category_id"], r["item_pos"], r["id"]) for r in rows) == [
+        (11, 0, 1), (11, 1, 2), (12, 0, 8)]
+
+
+def test_bodies_are_not_shuffled_before_the_choice(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    nodes = spark.createDataFrame([([1], 1, None, 1, True)], "ord array<bigint>, id bigint, parent_id bigint, "
+                                  "level int, is_leaf boolean")
+    captures = spark.read.schema(CAPTURES).parquet(os.path.join(data, "listing_captures.parquet"))
+    plan = crawl.leaf_listing_responses(nodes, captures)._jdf.queryExecution().sparkPlan().toString()
+    semi = plan.index("LeftSemi")
+    assert "BroadcastHashJoin" in plan[plan.rindex("\n", 0, semi):semi]
