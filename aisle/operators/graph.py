@@ -41,6 +41,22 @@ def transitive_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The ``edges`` left after removing, again and again, those that start or end at a loose end.
+
+    No removed edge lies on a cycle, so a forest leaves nothing.
+    """
+    core = edges.select("parent", "child").distinct().checkpoint()
+    before, left = -1, core.count()
+    while left != before:
+        starts, ends = core.select("parent").distinct(), core.select("child").distinct()
+        core = (core.join(ends.withColumnRenamed("child", "parent"), "parent", "left_semi")
+                .join(starts.withColumnRenamed("parent", "child"), "child", "left_semi")
+                .select("parent", "child").checkpoint())
+        before, left = left, core.count()
+    return core
+
+
 def chain_depths(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Depth of each (id, parent_id) row by following parent links.
 

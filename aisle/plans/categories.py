@@ -12,6 +12,7 @@ from aisle.operators.selection import chosen_category_captures
 from aisle.operators.taxonomy import first_node_per_id, is_leaf_row
 from aisle.plans.crawl import parse_category_children, taxonomy_nodes
 from aisle.plans.loading import readable_snapshots, snapshot_nodes
+from aisle.session import checkpoint_dir
 from aisle.sources import tables as T
 
 
@@ -86,7 +87,8 @@ def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_category_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that are their own ancestors, with the shortest cycle length."""
-    closure = graph.transitive_closure(spark, _edges(spark, data_dir))
+    checkpoint_dir(spark)
+    closure = graph.transitive_closure(spark, graph.cyclic_core(_edges(spark, data_dir)))
     return (closure.filter(F.col("ancestor") == F.col("descendant"))
             .select(F.col("ancestor").alias("id"), F.col("distance").cast("int").alias("cycle_length")))
 

@@ -55,3 +55,9 @@ def test_an_empty_snapshot_removes_every_node(spark):
     found = {(r.snapshot_id, r.previous_snapshot_id, r.id, r.change)
              for r in taxonomy_snapshot_diff(spark, folder).collect()}
     assert found == {(2, 1, 5, "removed"), (4, 2, 6, "added")}
+
+
+def test_only_edges_between_cycles_stay_in_the_core(spark):
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (6, 1), (7, 7), (3, 7), (8, 9)]
+    core = graph.cyclic_core(spark.createDataFrame(edges, "parent long, child long"))
+    assert sorted(map(tuple, core.collect())) == [(1, 2), (2, 3), (3, 1), (3, 7), (7, 7)]
