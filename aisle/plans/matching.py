@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aisle.functions.text import tokens
 from aisle.operators.listings import latest_per, listing_items
-from aisle.session import checkpoint_dir
+from aisle.session import checkpoint_dir, work_path
 from aisle.sources import tables as T
 
 HASH_FEATURES = 1 << 14
@@ -69,36 +69,49 @@ def predict_leaf_category(spark: SparkSession, data_dir: str, holdout_mod: int =
         F.col("predicted_label").try_cast("bigint").alias("predicted_category"))
 
 
-def near_duplicate_products(spark: SparkSession, data_dir: str,
-                            threshold: float = JACCARD_MIN) -> DataFrame:
-    """Pairs of stored products whose name token sets have Jaccard >= ``threshold``.
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different token sets with Jaccard ``similarity`` >= ``threshold``.
 
-    Exact set-similarity join by prefix filtering: tokens are ordered by
-    global frequency (rarest first); two sets with Jaccard >= t must share a
-    token among the first ``|s| - ceil(t * |s|) + 1`` of each, so only pairs
-    sharing such a rare prefix token are compared, sizes are checked against
-    the bound first, and every candidate's similarity is computed exactly.
+    ``sets`` has one distinct sorted array ``toks`` per row.  Exact prefix
+    filtering: tokens are ordered by frequency (rarest first); two sets with
+    Jaccard >= t must share a token among the first ``|s| - ceil(t * |s|) + 1``
+    of each, so only sets that share such a rare token are compared.
     """
-    products = T.stored_products(spark, data_dir).filter(F.col("name").isNotNull())
-    sets = (products.select("id", tokens(F.col("name")).alias("toks"))
-            .filter(F.size("toks") > 0))
     freq = (sets.select(F.explode("toks").alias("tok")).groupBy("tok")
             .agg(F.count(F.lit(1)).alias("df")))
-    ranked = (sets.select("id", F.explode("toks").alias("tok")).join(freq, "tok")
-              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_o")))
-    ordered = ranked.select("id", F.transform("_o", lambda s: s["tok"]).alias("toks"))
+    ranked = (sets.select("toks", F.explode("toks").alias("tok")).join(freq, "tok")
+              .groupBy("toks").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_o")))
     size = F.size("toks")
     prefix_len = size - F.ceil(F.lit(threshold) * size).cast("int") + 1
-    prefixes = ordered.select("id", "toks", size.alias("n"),
-                              F.explode(F.slice("toks", 1, prefix_len)).alias("tok"))
+    prefix = F.transform(F.slice("_o", 1, prefix_len), lambda s: s["tok"])
+    prefixes = ranked.select("toks", size.alias("n"), F.explode(prefix).alias("tok"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.id") < F.col("b.id"))
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.toks") < F.col("b.toks"))
                    & (F.col("b.n") >= F.lit(threshold) * F.col("a.n"))
                    & (F.col("a.n") >= F.lit(threshold) * F.col("b.n")))
-            .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
-                    F.col("a.toks").alias("ta"), F.col("b.toks").alias("tb"))
-            .dropDuplicates(["id_a", "id_b"]))
-    sim = (F.size(F.array_intersect("ta", "tb")).cast("double")
-           / F.size(F.array_union("ta", "tb")).cast("double"))
-    return (cand.select("id_a", "id_b", sim.alias("similarity"))
-            .filter(F.col("similarity") >= threshold))
+            .select(F.col("a.toks").alias("a"), F.col("b.toks").alias("b")))
+    sim = (F.size(F.array_intersect("a", "b")).cast("double")
+           / F.size(F.array_union("a", "b")).cast("double"))
+    return cand.withColumn("similarity", sim).filter(F.col("similarity") >= threshold).distinct()
+
+
+def near_duplicate_products(spark: SparkSession, data_dir: str,
+                            threshold: float = JACCARD_MIN) -> DataFrame:
+    """Pairs of stored products whose name token sets have Jaccard >= ``threshold``.
+
+    Names are tokenised once and each distinct token set is compared once,
+    however many products carry it; the pairs of sets then become pairs of ids.
+    """
+    products = T.stored_products(spark, data_dir).filter(F.col("name").isNotNull())
+    path = work_path(spark, "name_tokens")
+    (products.select("id", tokens(F.col("name")).alias("toks")).filter(F.size("toks") > 0)
+     .distinct().write.parquet(path))
+    named = spark.read.schema("id bigint, toks array<string>").parquet(path)
+    sets = named.select("toks").distinct()
+    pairs = similar_sets(sets, threshold).unionByName(
+        sets.select(F.col("toks").alias("a"), F.col("toks").alias("b"), F.lit(1.0).alias("similarity")))
+    ids = (pairs.join(named.select(F.col("toks").alias("a"), F.col("id").alias("_a")), "a")
+           .join(named.select(F.col("toks").alias("b"), F.col("id").alias("_b")), "b")
+           .filter((F.col("a") != F.col("b")) | (F.col("_a") < F.col("_b"))).filter(F.col("_a") != F.col("_b")))
+    return (ids.groupBy(F.least("_a", "_b").alias("id_a"), F.greatest("_a", "_b").alias("id_b"))
+            .agg(F.max("similarity").alias("similarity")))
