@@ -13,6 +13,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisle.llm.near_duplicates import find_near_duplicates
 from aisle.llm.text import marked_items, read_table, stored
 
 MIN_SITES = 10
@@ -41,13 +42,28 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return clear.union(counted.select("item"))
 
 
+def copied_texts(texts: DataFrame, min_sites: int) -> DataFrame:
+    """The ``_text`` keys of those ``texts`` whose near copies stand on ``min_sites`` or more sites.
+
+    ``texts`` has ``_text``, ``text`` and ``site``.
+    """
+    groups = (find_near_duplicates(texts.select(F.col("_text").alias("doc_id"), "text"))
+              .filter("root is not null").select("_text", "root").distinct())
+    grouped = stored(texts.select("_text", "site").distinct().join(groups, "_text"))
+    spread = (grouped.groupBy("root").agg(F.count_distinct("site").alias("sites"))
+              .filter(F.col("sites") >= min_sites))
+    return grouped.join(spread, "root", "left_semi").select("_text").distinct()
+
+
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                        max_share: float = 1.0) -> DataFrame:
+                        max_share: float = 1.0, copies_only: bool = False) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` or more sites.
 
     Adds ``n_lines`` (lines that aren't blank) and ``n_removed``.  A document
     that would lose more than ``max_share`` of its characters stays as it is:
-    it is a copy as a whole, which is left to document de-duplication.  Rows
+    it is a copy as a whole, which is left to document de-duplication.  With
+    ``copies_only`` it does so only if near copies of it stand on ``min_sites``
+    sites too, and a text of its own among much boilerplate is cleaned.  Rows
     without a site count for none; null texts stay null, with no lines; blank
     lines stay.  Columns of ``docs`` with the added names are replaced.
     """
@@ -61,8 +77,14 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     marked = F.coalesce("_marked", F.array().cast("array<bigint>"))
     cleaned = F.when(F.col("_marked").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         text_lines(F.col("text")), lambda line: blank(line) | ~F.array_contains(marked, line_key(line))), "\n"))
-    joined = keyed.join(shared.hint("shuffle_hash"), "_text", "left").withColumn("_cleaned", cleaned)
     copied = F.length("_cleaned") < (1 - max_share) * F.length("text")
+    if copies_only:
+        shared = stored(shared)
+        mostly = (keyed.select("_text", "text", F.col(site).cast("string").alias("site")).join(shared, "_text")
+                  .withColumn("_cleaned", cleaned).filter(copied).select("_text", "text", "site"))
+        shared = shared.join(copied_texts(stored(mostly), min_sites), "_text", "left_anti")
+        copied = F.lit(False)
+    joined = keyed.join(shared.hint("shuffle_hash"), "_text", "left").withColumn("_cleaned", cleaned)
     count = lambda text: F.coalesce(F.size(F.filter(text_lines(text), lambda line: ~blank(line))), F.lit(0))
     kept = joined.withColumn("_cleaned", F.when(copied, F.col("text")).otherwise(F.col("_cleaned")))
     counted = kept.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(count(F.col("text"))))

@@ -23,10 +23,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes lines that ten or more sources share out of the texts.
 
-    A document that consists mostly of such lines is a copy and stays whole
-    for the next stage.
+    A document that consists mostly of such lines stays whole for the next
+    stage if it is one of many near copies.
     """
-    cleaned = line_dedup.remove_shared_lines(docs, max_share=0.5)
+    cleaned = line_dedup.remove_shared_lines(docs, max_share=0.5, copies_only=True)
     changed = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed).select(docs.columns)
 
