@@ -6,6 +6,9 @@ lies in, give it a gain for being content (positive) or boilerplate
 each other are joined by edges that are stronger the nearer they are in the
 document tree.  The minimum cut is the labelling that loses least, so a short
 paragraph goes with the article around it.
+
+Names such as "sidebar" and form tags are only evidence.  They weigh more the
+more text the page has elsewhere: around the whole page they say nothing.
 """
 
 from __future__ import annotations
@@ -34,17 +37,20 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # A start tag of the first ends an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
-BOILERPLATE_TAGS = set("nav footer aside form menu dialog button select head fieldset".split())
+BOILERPLATE_TAGS = set("nav header footer aside menu dialog button select head".split())
+FORM_TAGS = {"form", "fieldset"}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_NAMES = set(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer contentinfo complementary cookie cookies consent gdpr notice "
     "notices alert newsletter subscribe subscription signup login search comment comments commentlist disqus reply "
     "replies respond related recommended share sharing social widget popup modal overlay toolbar pagination pager "
-    "masthead copyright disclaimer".split())
+    "masthead copyright disclaimer header".split())
 CONTENT_NAMES = set("article articlebody main post story entry".split())
 
 CERTAIN = 1000
+# What a named region or form costs a block inside, at most and for all text being elsewhere.
+REGION_COST, ELSEWHERE_COST = 60, 100
 NEAR = 6
 
 
@@ -55,6 +61,7 @@ class Element:
     tag: str
     content: bool
     boilerplate: bool
+    region: bool
 
 
 @dataclass
@@ -70,12 +77,12 @@ def _open(tag: str, attributes: str, parent: Element | None) -> Element:
     names = {part for match in NAMES.finditer(attributes) for value in match.groups() if value
              for part in re.split(r"[\s_-]+", value.lower())} if attributes and tag not in ("html", "body") else set()
     inside = bool(parent and parent.content)
-    region = bool(names & BOILERPLATE_NAMES) and tag not in CONTENT_TAGS
-    header = (tag == "header" or "header" in names) and not inside
-    hidden = bool(HIDDEN.search(attributes))
-    boilerplate = bool(parent and parent.boilerplate) or tag in BOILERPLATE_TAGS or region or header or hidden
-    return Element(tag, inside or tag in CONTENT_TAGS or bool(names & CONTENT_NAMES),
-                   boilerplate)
+    # Inside an article, a header holds its title.
+    region = tag in FORM_TAGS or bool(names & BOILERPLATE_NAMES - ({"header"} if inside else set()))
+    certain = tag in BOILERPLATE_TAGS and not (tag == "header" and inside)
+    boilerplate = bool(parent and parent.boilerplate) or certain or bool(HIDDEN.search(attributes))
+    content = tag in CONTENT_TAGS or not region and (inside or bool(names & CONTENT_NAMES))
+    return Element(tag, content, boilerplate, region)
 
 
 def blocks(html: str) -> list[Block]:
@@ -128,8 +135,23 @@ def in_boilerplate(block: Block) -> bool:
     return bool(block.path and block.path[-1].boilerplate)
 
 
-def gain(block: Block) -> int:
-    """How much better the block is as content than as boilerplate."""
+def region_costs(found: list[Block]) -> dict[int, int]:
+    """What each named region or form, by its ``id()``, speaks against the blocks inside.
+
+    It grows with the share of the page's text, links left out, that stands elsewhere.
+    """
+    total, inside = 0, {}
+    for block in found:
+        size = 0 if in_boilerplate(block) else len(block.text) - min(block.linked, len(block.text))
+        total += size
+        for element in block.path:
+            if element.region:
+                inside[id(element)] = inside.get(id(element), 0) + size
+    return {key: min(REGION_COST, ELSEWHERE_COST * (total - size) // max(1, total)) for key, size in inside.items()}
+
+
+def gain(block: Block, costs: dict[int, int]) -> int:
+    """How much better the block is as content than as boilerplate, given the ``costs`` of regions."""
     nearest = block.path[-1] if block.path else None
     if in_boilerplate(block):
         return -CERTAIN
@@ -138,6 +160,7 @@ def gain(block: Block) -> int:
     score -= 16 * block.linked // max(1, len(block.text))
     if nearest and nearest.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
         score += 3
+    score -= sum(costs[id(element)] for element in block.path if element.region)
     return score + 30 * bool(nearest and nearest.content)
 
 
@@ -203,7 +226,8 @@ def main_text(html: str) -> str:
         if parent in last and last[parent] < i - 1:
             edges.append((last[parent], i, NEAR // 2))
         last[parent] = i
-    kept = minimum_cut([gain(block) for block in found], edges)
+    costs = region_costs(found)
+    kept = minimum_cut([gain(block, costs) for block in found], edges)
     return "\n".join(found[i].text for i in sorted(kept))
 
 
