@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from aisle.llm.bpe_codec import ByteBpe, encode_documents, parse_ranks
 from aisle.llm.pretokens import SPLIT_PATTERN, chunks
-from aisle.llm.token_counts import PrefixCounter, count_document_tokens
+from aisle.llm.token_counts import PrefixCounter, count_document_tokens, fitting_chars
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = [" ", " ", "  ", "\n", "\t", "a", "the", "ing", "'", "re", "'ll", "1", "!", "é", "\x1c", "\xa0", "　",
@@ -71,3 +71,12 @@ def test_counts_and_fitting_prefixes_of_documents(spark):
         assert (row.n_tokens, row.over_limit) == (size(text), size(text) > 50) or row.doc_id == 7
         assert size(text[:row.fitting_chars]) <= 50
         assert row.fitting_chars == len(text) or size(text[:row.fitting_chars + 1]) > 50
+
+
+def test_other_budgets_are_lookups(spark):
+    tables = count_document_tokens(odd_docs(spark), budget=50, with_table=True).cache()
+    assert all(row.prefix_tokens[-1] == row.n_tokens for row in tables.collect())
+    for budget in (0, 7, 50, 5000):
+        found = tables.select("doc_id", "n_bytes", fitting_chars(tables["prefix_tokens"], budget).alias("fits")).collect()
+        wanted = count_document_tokens(odd_docs(spark), budget=budget).select("doc_id", "n_bytes", "fitting_chars")
+        assert sorted(map(tuple, found), key=str) == sorted(map(tuple, wanted.collect()), key=str)
