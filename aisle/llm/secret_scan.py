@@ -1,8 +1,9 @@
 """Finds credentials in texts and tells live ones from copied examples.
 
 Patterns give candidates.  Over the whole corpus, each candidate's hash is
-counted by distinct owners and repositories: a key that many owners carry
-comes from documentation, one that a single owner has looks live.  Strings in
+counted by distinct owners and repositories: a key that many owners carry, or
+that stands in very many repositories whoever owns them, comes from
+documentation; one in a few places of a single owner looks live.  Strings in
 a provider's own key format are reported only if they look live.
 """
 
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm.text import marked_items, read_table, stored, text_or_empty
+from aisle.llm.text import read_table, stored, text_or_empty
 
 # Kind, pattern, the group that holds the secret, and its least length.
 PATTERNS = [
@@ -29,6 +30,8 @@ BASE_KINDS = 3
 SPAN = "array<struct<start:int,kind:int,end:int,item:bigint>>"
 # A secret that more distinct owners than this have is taken for a copied example.
 MAX_OWNERS = 3
+# So is one in more distinct repositories than this, even if they have one owner or none.
+MAX_REPOSITORIES = 20
 
 
 def find_spans(text: Column, kind: int) -> Column:
@@ -56,24 +59,20 @@ def find_spans(text: Column, kind: int) -> Column:
             .otherwise(F.array().cast(SPAN)))
 
 
-def copied_secrets(candidates: DataFrame, max_owners: int) -> DataFrame:
-    """``item``s with their distinct ``repositories`` and ``owners``, where those are too many.
-
-    Counting first by repository and then by owner spreads a secret that is everywhere.
-    """
-    return (candidates.groupBy("item", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("item", "owner").agg(F.sum("one").alias("repositories"))
-            .groupBy("item").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-            .filter(F.col("owners") > max_owners))
+def count_places(candidates: DataFrame) -> DataFrame:
+    """Each ``item`` with its distinct ``owners`` and ``repositories``."""
+    return candidates.groupBy("item").agg(F.count_distinct("owner").alias("owners"),
+                                          F.count_distinct("repository").alias("repositories"))
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
-    """``doc_id`` and ``secrets``: spans with start, kind, end, hash and whether it looks ``live``.
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+    """``doc_id`` and ``secrets``: spans with start, kind, end, hash, counts and whether it looks ``live``.
 
-    Kinds are places in ``KINDS``.  Rows without an owner count for none, so
-    their secrets look live unless others copied them; null texts have no
-    secrets; repeated rows stay and count once; other columns are left out.
+    ``owners`` and ``repositories`` count those that have the secret.  Kinds are
+    indexes into ``KINDS``.  Rows without an owner count for none, but
+    their repositories count; null texts have no secrets; repeated rows stay
+    and count once; other columns are left out.
     """
     text = text_or_empty(docs["text"])
     spans = stored(docs.select(
@@ -81,10 +80,16 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.xxhash64("text").alias("_text"),
         F.array_sort(F.concat(*[find_spans(text, kind) for kind in range(len(PATTERNS))])).alias("spans")))
     candidates = spans.select("owner", "repository", "_text", F.explode("spans.item").alias("item"))
-    copied = marked_items(candidates, copied_secrets(candidates, max_owners))
-    marked = F.coalesce("_marked", F.array().cast("array<bigint>"))
-    judged = F.transform("spans", lambda span: span.withField("live", ~F.array_contains(marked, span["item"])))
-    return (spans.join(copied, "_text", "left").withColumn("secrets", judged)
+    places = (candidates.select("_text", "item").join(count_places(candidates), "item").groupBy("_text")
+              .agg(F.collect_set(F.struct("item", "owners", "repositories")).alias("_places")))
+
+    def judged(span: Column) -> Column:
+        place = F.get(F.filter("_places", lambda place: place["item"] == span["item"]), F.lit(0))
+        live = (place["owners"] <= max_owners) & (place["repositories"] <= max_repositories)
+        return (span.withField("owners", place["owners"]).withField("repositories", place["repositories"])
+                .withField("live", live))
+
+    return (spans.join(places, "_text", "left").withColumn("secrets", F.transform("spans", judged))
             .select("doc_id", F.filter("secrets", lambda span: (span["kind"] < BASE_KINDS) | span["live"])
                     .alias("secrets")))
 
