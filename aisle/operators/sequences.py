@@ -59,3 +59,28 @@ def changes_within_key(df: DataFrame, key: str, order: list[str], values: list[s
     return (joined.filter(~has_prev | differs)
             .withColumn("_is_first", ~has_prev)
             .select(*df.columns, *["prev_" + v for v in values]))
+
+
+def running_within_key(df: DataFrame, key: str, order: list[str], amount: Column,
+                       chunk: Column | None = None) -> DataFrame:
+    """``df`` with ``running`` and ``following`` for each row of a ``key``'s sequence.
+
+    ``running`` sums ``amount`` up to and including the row; ``following`` is
+    the next row's first order column (NULL for the last).  Both are found
+    inside chunks, as in ``changes_within_key``, and completed from a
+    one-row-per-chunk summary.  ``chunk`` must rise with the first order column.
+    """
+    chunk = chunk if chunk is not None else _day(F.col(order[0]))
+    checkpoint_dir(df.sparkSession)
+    data = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-(1 << 62)))).checkpoint()
+    across = Window.partitionBy(key).orderBy("_chunk")
+    summary = (data.groupBy(key, "_chunk").agg(F.sum(amount).alias("_sum"), F.min(order[0]).alias("_start"))
+               .select(key, "_chunk", (F.sum("_sum").over(across) - F.col("_sum")).alias("_before"),
+                       F.lead("_start").over(across).alias("_next")))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    inside = data.select("*", F.sum(amount).over(so_far).alias("_inside"),
+                         F.lead(order[0]).over(in_chunk).alias("_lead"))
+    return inside.join(summary, [key, "_chunk"]).select(
+        *df.columns, (F.col("_before") + F.col("_inside")).alias("running"),
+        F.coalesce("_lead", "_next").alias("following"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.operators.listings import latest_per, listing_items
-from aisle.operators.sequences import changes_within_key
+from aisle.operators.sequences import changes_within_key, running_within_key
 from aisle.plans.crawl import taxonomy_nodes
 from aisle.plans.listings import utc_date
 from aisle.sources import tables as T
@@ -81,11 +81,13 @@ def _exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
 
     Values are first counted per (key, value); a running sum over the
     distinct values of each key gives every value its rank range, and the
-    middle ranks are looked up in those ranges.
+    middle ranks are looked up in those ranges.  The sum runs within ranges of
+    values that lie within two percent.
     """
     counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    near = F.when(F.col(value) >= 1, F.floor(F.log(F.col(value).cast("double")) * 50)).otherwise(-1)
+    ranged = (running_within_key(counts.filter(F.col(key).isNotNull()), key, [value], F.col("_c"), near)
+              .withColumnRenamed("running", "_hi").withColumn("_lo", F.col("_hi") - F.col("_c")))
     n = counts.groupBy(key).agg(F.sum("_c").alias("_n"))
     mids = n.select(key, F.floor((F.col("_n") + 1) / 2).alias("_m1"),
                     F.ceil((F.col("_n") + 1) / 2).alias("_m2"))
@@ -181,12 +183,10 @@ def product_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "fetched_at", "capture_id", "item_pos", "sku", "name", "price")
     starts = changes_within_key(obs, "id", ["fetched_at", "capture_id", "item_pos"],
                                 ["sku", "name", "price"])
-    w = Window.partitionBy("id").orderBy("fetched_at", "capture_id", "item_pos")
-    return (starts.withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_to", F.lead("fetched_at").over(w))
-            .select("id", "version", "sku", "name", "price",
-                    F.col("fetched_at").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current")))
+    numbered = running_within_key(starts, "id", ["fetched_at", "capture_id", "item_pos"], F.lit(1))
+    return numbered.select("id", F.col("running").cast("int").alias("version"), "sku", "name", "price",
+                           F.col("fetched_at").alias("valid_from"), F.col("following").alias("valid_to"),
+                           F.col("following").isNull().alias("is_current"))
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from aisle.operators.listings import listing_items
+from aisle.operators.sequences import running_within_key
 from aisle.plans import products
 from aisle.sources import tables as T
 
@@ -75,3 +76,13 @@ def test_scd2_versions_chain_without_gaps(spark, data_root):
         for a, b in zip(vs, vs[1:]):
             assert a["valid_to"] == b["valid_from"]
             assert (a["sku"], a["name"], a["price"]) != (b["sku"], b["name"], b["price"])
+
+
+def test_running_sums_cross_chunks(spark):
+    """Chunks of ten values each, with one key that has most rows."""
+    rows = [(1, i, i % 3) for i in range(0, 95, 2)] + [(2, 7, 5)]
+    found = running_within_key(spark.createDataFrame(rows, "k long, at long, n long"), "k", ["at"], F.col("n"),
+                               F.floor(F.col("at") / 10)).collect()
+    wanted = [(k, at, n, sum(m for j, b, m in rows if j == k and b <= at),
+               min((b for j, b, _ in rows if j == k and b > at), default=None)) for k, at, n in rows]
+    assert sorted(map(tuple, found)) == sorted(wanted)
