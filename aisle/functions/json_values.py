@@ -104,6 +104,11 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(kind(v).rlike(INTEGER_KIND), F.lit(False))
 
 
+def is_digits(v: Column) -> Column:
+    """True when the value is a JSON string of digits."""
+    return F.coalesce((kind(v) == "STRING") & F.try_variant_get(v, "$", "string").rlike("^[0-9]+$"), F.lit(False))
+
+
 def as_boolean(v: Column) -> Column:
     """A JSON boolean as BOOLEAN; any other value is NULL."""
     return F.when(kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))

@@ -73,8 +73,8 @@ def _child_row(e: Column) -> Column:
         # The crawl itself stops on an element that is not an object or lacks
         # the id or name key ...
         (f.isNull() | f["id"].isNull() | f["name"].isNull()).alias("breaks_crawl"),
-        # ... while a clean row also needs a 64-bit integer id and a non-null name.
-        (f.isNull() | ~J.is_integer(f["id"]) | J.as_integral(f["id"]).isNull() | f["name"].isNull()
+        # ... while a clean row also needs a 64-bit id, a number or its digits, and a non-null name.
+        (f.isNull() | ~(J.is_integer(f["id"]) | J.is_digits(f["id"])) | J.as_integral(f["id"]).isNull() | f["name"].isNull()
          | J.is_json_null(f["name"])).alias("unusable"),
     )
 

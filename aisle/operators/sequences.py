@@ -84,3 +84,42 @@ def running_within_key(df: DataFrame, key: str, order: list[str], amount: Column
     return inside.join(summary, [key, "_chunk"]).select(
         *df.columns, (F.col("_before") + F.col("_inside")).alias("running"),
         F.coalesce("_lead", "_next").alias("following"))
+
+
+def earlier_greatest(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """``df`` with ``earlier``: the greatest ``value`` among the earlier rows of the same ``key``.
+
+    NULL for a key's first row.  As above, a window runs inside each day of the
+    first order column, and a one-row-per-day summary brings in the days before.
+    """
+    checkpoint_dir(df.sparkSession)
+    data = df.withColumn("_chunk", _day(F.col(order[0]))).checkpoint()
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (data.groupBy(key, "_chunk").agg(F.max(value).alias("_most"))
+               .select(key, "_chunk", F.max("_most").over(before).alias("_carry")))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (data.withColumn("_inside", F.max(value).over(in_chunk)).join(summary, [key, "_chunk"])
+            .select(*df.columns, F.greatest("_inside", "_carry").alias("earlier")))
+
+
+def runs_of_places(df: DataFrame, keys: list[str], place: str, aggregates: list[Column], merged: list[Column],
+                   chunk_places: int = 1000) -> DataFrame:
+    """One row for each longest run of successive whole numbers ``place`` within ``keys``.
+
+    ``df`` has one row for each key and place.  Runs are found inside chunks of
+    ``chunk_places`` places first and reduced by ``aggregates``; the pieces, far
+    fewer than the rows, are then joined where one ends right before the next
+    begins, and reduced by ``merged``.  Adds ``first_place``, ``last_place``
+    and ``run``, the run's number within the keys from 1.
+    """
+    chunk = F.floor(F.col(place) / chunk_places)
+    number = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(place))
+    pieces = (df.withColumn("_chunk", chunk).withColumn("_piece", F.col(place) - number)
+              .groupBy(*keys, "_chunk", "_piece")
+              .agg(F.min(place).alias("_first"), F.max(place).alias("_last"), *aggregates))
+    in_key = Window.partitionBy(*keys).orderBy("_first")
+    starts = F.coalesce(F.lag("_last").over(in_key) + 1 != F.col("_first"), F.lit(True))
+    numbered = (pieces.withColumn("_starts", starts.cast("int"))
+                .withColumn("run", F.sum("_starts").over(in_key.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    return numbered.groupBy(*keys, "run").agg(
+        F.min("_first").alias("first_place"), F.max("_last").alias("last_place"), *merged)

@@ -52,10 +52,7 @@ def children_edges(category_captures: DataFrame) -> DataFrame:
     ``breaks_crawl`` true; failed responses yield nothing.
     """
     chosen = analyze_children(chosen_category_captures(category_captures))
-    usable = chosen.filter(~F.col("breaks_crawl") & F.col("children").isNotNull())
-    edges = usable.select("parent_key", F.posexplode("children").alias("pos", "c")).select(
-        "parent_key", "pos", "c.id", "c.name", "c.parent_id", "c.is_leaf", "c.url_path",
-        F.lit(False).alias("breaks_crawl"))
+    edges = response_edges(chosen.filter(~F.col("breaks_crawl") & F.col("children").isNotNull()))
     markers = chosen.filter(F.col("breaks_crawl")).select(
         "parent_key", F.lit(-1).alias("pos"), F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("parent_id"),
@@ -64,6 +61,13 @@ def children_edges(category_captures: DataFrame) -> DataFrame:
     return edges.unionByName(markers)
 
 
+def response_edges(responses: DataFrame) -> DataFrame:
+    """One row per child in analysed responses, each with its ``parent_key`` and ``children``."""
+    return responses.select("parent_key", F.posexplode("children").alias("pos", "c")).select(
+        "parent_key", "pos", "c.id", "c.name", "c.parent_id", "c.is_leaf", "c.url_path",
+        F.lit(False).alias("breaks_crawl"))
+
+
 def expand(spark: SparkSession, roots: DataFrame, edges: DataFrame,
            on_break: str = "fail") -> DataFrame:
     """Walk from ``roots`` (node rows) through ``edges`` until no node expands.

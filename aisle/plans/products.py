@@ -14,6 +14,7 @@ from aisle.operators.listings import latest_per, listing_items
 from aisle.operators.sequences import changes_within_key, running_within_key
 from aisle.plans.crawl import taxonomy_nodes
 from aisle.plans.listings import utc_date
+from aisle.session import work_path
 from aisle.sources import tables as T
 
 TOP_K = 10
@@ -46,6 +47,13 @@ def _latest_per_category_product(spark, data_dir) -> DataFrame:
     return latest_per(items, ["source_category_id", "id"])
 
 
+def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and product, the last row that has a price."""
+    items = _items(spark, data_dir, dedupe=False).filter(F.col("id").isNotNull() & F.col("price").isNotNull())
+    return latest_per(items.select("source_category_id", "id", "fetched_at", "capture_id", "item_pos", "price"),
+                      ["source_category_id", "id"])
+
+
 # ---------------------------------------------------------------- per category
 
 def category_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +84,14 @@ def category_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("own_products", F.lit(0)).alias("own_products")))
 
 
-def _exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+def _exact_median(counts: DataFrame, key: str, value: str) -> DataFrame:
     """Median per key, interpolated between the two middle values.
 
-    Values are first counted per (key, value); a running sum over the
+    ``counts`` has the number ``_c`` of each (key, value); a running sum over the
     distinct values of each key gives every value its rank range, and the
     middle ranks are looked up in those ranges.  The sum runs within ranges of
     values that lie within two percent.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     near = F.when(F.col(value) >= 1, F.floor(F.log(F.col(value).cast("double")) * 50)).otherwise(-1)
     ranged = (running_within_key(counts.filter(F.col(key).isNotNull()), key, [value], F.col("_c"), near)
               .withColumnRenamed("running", "_hi").withColumn("_lo", F.col("_hi") - F.col("_c")))
@@ -100,12 +107,19 @@ def _exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, min, max, mean and median of each product's latest price per category."""
-    latest = _latest_per_category_product(spark, data_dir).filter(F.col("price").isNotNull())
-    stats = latest.groupBy("source_category_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"), F.avg("price").cast("double").alias("avg_price"))
-    median = _exact_median(latest, "source_category_id", "price")
+    """Count, min, max, mean and median of each product's latest known price per category.
+
+    All of them follow from how often each price occurs, so these counts are
+    written once and no body is parsed twice.
+    """
+    latest = latest_prices(spark, data_dir)
+    path = work_path(spark, "price_counts")
+    latest.groupBy("source_category_id", "price").agg(F.count(F.lit(1)).alias("_c")).write.parquet(path)
+    counts = spark.read.schema("source_category_id bigint, price decimal(38,6), _c bigint").parquet(path)
+    stats = counts.groupBy("source_category_id").agg(
+        F.sum("_c").alias("n"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        (F.sum(F.col("price").cast("double") * F.col("_c")) / F.sum("_c")).alias("avg_price"))
+    median = _exact_median(counts, "source_category_id", "price")
     return stats.join(median, "source_category_id").select(
         "source_category_id", "n", "min_price", "max_price", "avg_price", "median_price")
 

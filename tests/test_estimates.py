@@ -13,7 +13,7 @@ from aisle.sources import tables as T
 def test_distinct_estimates_within_bounds(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     exact = {r[0]: r[1] for r in listing_items(T.listing_captures(spark, data), dedupe=False)
-             .filter(F.col("id").isNotNull() & F.col("source_category_id").isNotNull())
+             .filter(F.col("source_category_id").isNotNull())
              .groupBy("source_category_id").agg(F.countDistinct("id")).collect()}
     got = {r[0]: r[1] for r in estimates.approx_distinct_products_per_category(spark, data).collect()}
     assert set(got) == set(exact)
@@ -24,7 +24,7 @@ def test_distinct_estimates_within_bounds(spark, data_root):
 def test_quantiles_within_rank_error(spark, data_root):
     data = os.path.join(data_root, "sf0.01")
     got = estimates.approx_price_quantiles(spark, data).collect()
-    items = listing_items(T.listing_captures(spark, data), dedupe=False).filter(F.col("id").isNotNull())
+    items = listing_items(T.listing_captures(spark, data), dedupe=False).filter("id is not null and price is not null")
     rows = items.collect()
     last = {}
     for r in rows:

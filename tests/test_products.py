@@ -23,11 +23,14 @@ def _latest_rows(spark, data):
 
 def test_price_stats_and_top_sellers_match_plain_python(spark, data_root):
     data = os.path.join(data_root, "odd")
-    _, last = _latest_rows(spark, data)
+    rows, last = _latest_rows(spark, data)
+    known = {}
+    for r in sorted((r for r in rows if r["price"] is not None),
+                    key=lambda r: (r["fetched_at"], r["capture_id"], r["item_pos"])):
+        known[r["source_category_id"], r["id"]] = float(r["price"])
     prices = {}
-    for (cat, _), r in last.items():
-        if r["price"] is not None:
-            prices.setdefault(cat, []).append(float(r["price"]))
+    for (cat, _), price in known.items():
+        prices.setdefault(cat, []).append(price)
     got = {r["source_category_id"]: r for r in products.category_price_stats(spark, data).collect()}
     assert set(got) == set(prices)
     for cat, values in prices.items():

@@ -102,14 +102,17 @@ def test_walk_matches_a_depth_first_model_on_random_graphs(spark, seed):
 
 
 def test_clean_children_need_integer_ids(spark):
+    """A string of digits is one too."""
     from aisle.operators.responses import analyze_children
     captures = [(1, 1, 200, '{"data":[{"id":"12","name":"digit string"}]}'),
                 (2, 2, 200, '{"data":[{"id":12.5,"name":"fraction"}]}'),
                 (3, 3, 200, '{"data":[{"id":12,"name":null}]}'),
                 (4, 4, 200, '{"data":[{"id":12,"name":"fine"}]}'),
-                (5, 5, 200, '{}')]
+                (5, 5, 200, '{}'),
+                (6, 6, 200, '{"data":[{"id":"12a","name":"not a number"}]}'),
+                (7, 7, 200, '{"data":[{"id":"92233720368547758070","name":"over 64 bits"}]}')]
     out = analyze_children(capture_rows(spark, captures)).orderBy("capture_id").collect()
-    assert [r["outcome"] for r in out] == ["bad_item", "bad_item", "bad_item", "ok", "ok"]
+    assert [r["outcome"] for r in out] == ["ok", "bad_item", "bad_item", "ok", "ok", "bad_item", "bad_item"]
     assert out[0]["children"][0]["id"] == 12
 
 
