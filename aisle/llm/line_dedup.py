@@ -13,7 +13,6 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm.near_duplicates import find_near_duplicates
 from aisle.llm.text import marked_items, read_table, stored
 
 MIN_SITES = 10
@@ -42,17 +41,32 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return clear.union(counted.select("item"))
 
 
-def copied_texts(texts: DataFrame, min_sites: int) -> DataFrame:
-    """The ``_text`` keys of those ``texts`` whose near copies stand on ``min_sites`` or more sites.
+def texts_of_their_own(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``_text`` keys of texts that say something of their own between shared lines.
 
-    ``texts`` has ``_text``, ``text`` and ``site``.
+    ``lines`` has the ``keys`` of the lines of each ``_text`` in order, and
+    ``shared`` those that are widespread (``_marked``).  Boilerplate is told
+    from copied articles by what stands next to a shared line: beside the end of
+    a licence each site has text of its own, while inside an article most copies
+    go on with another shared line, and only the changed one doesn't.
     """
-    groups = (find_near_duplicates(texts.select(F.col("_text").alias("doc_id"), "text"))
-              .filter("root is not null").select("_text", "root").distinct())
-    grouped = stored(texts.select("_text", "site").distinct().join(groups, "_text"))
-    spread = (grouped.groupBy("root").agg(F.count_distinct("site").alias("sites"))
-              .filter(F.col("sites") >= min_sites))
-    return grouped.join(spread, "root", "left_semi").select("_text").distinct()
+    known = (lines.groupBy("_text").agg(F.first("keys").alias("keys"), F.count("*").alias("n")).join(shared, "_text")
+             .withColumn("same", F.transform("keys", lambda key: F.array_contains("_marked", key))))
+    places = F.sequence(F.lit(0), F.size("keys") - 1)
+    same = lambda place: F.get("same", place)
+    beside = lambda step: F.transform(F.filter(places, same), lambda i: F.struct(
+        F.get("keys", i).alias("key"), F.lit(step).alias("step"), F.coalesce(same(i + step), F.lit(True)).alias("same")))
+    sides = known.select("n", F.explode(F.concat(beside(1), beside(-1))).alias("side")).select("n", "side.*")
+    open_sides = (sides.groupBy("key", "step").agg(F.sum(F.when(F.col("same"), -F.col("n")).otherwise(F.col("n"))).alias("own"))
+                  .filter("own > 0").select("key", "step"))
+    # Own lines are placed by the shared line before them, or, at the top of a text, by the one after.
+    after = F.transform(F.filter(places, lambda i: ~same(i) & F.coalesce(same(i - 1), F.lit(False))),
+                        lambda i: F.struct(F.get("keys", i - 1).alias("key"), F.lit(1).alias("step")))
+    first = F.get("keys", (F.array_position("same", True) - 1).cast("int"))
+    top = F.when(~same(F.lit(0)), F.array(F.struct(first.alias("key"), F.lit(-1).alias("step"))))
+    gaps = known.select("_text", F.explode(F.concat(after, F.coalesce(top, F.array().cast("array<struct<key:bigint,step:int>>"))))
+                        .alias("gap")).select("_text", "gap.*")
+    return gaps.join(open_sides, ["key", "step"], "left_semi").select("_text").distinct()
 
 
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
@@ -62,8 +76,7 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     Adds ``n_lines`` (lines that aren't blank) and ``n_removed``.  A document
     that would lose more than ``max_share`` of its characters stays as it is:
     it is a copy as a whole, which is left to document de-duplication.  With
-    ``copies_only`` it does so only if near copies of it stand on ``min_sites``
-    sites too, and a text of its own among much boilerplate is cleaned.  Rows
+    ``copies_only`` a text of its own among much boilerplate is cleaned too.  Rows
     without a site count for none; null texts stay null, with no lines; blank
     lines stay.  Columns of ``docs`` with the added names are replaced.
     """
@@ -80,10 +93,9 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     copied = F.length("_cleaned") < (1 - max_share) * F.length("text")
     if copies_only:
         shared = stored(shared)
-        mostly = (keyed.select("_text", "text", F.col(site).cast("string").alias("site")).join(shared, "_text")
-                  .withColumn("_cleaned", cleaned).filter(copied).select("_text", "text", "site"))
-        shared = shared.join(copied_texts(stored(mostly), min_sites), "_text", "left_anti")
-        copied = F.lit(False)
+        own = texts_of_their_own(keyed.select("_text", keys.alias("keys")), shared).withColumn("_own", F.lit(True))
+        shared = shared.join(own, "_text", "left")
+        copied = copied & F.col("_own").isNull()
     joined = keyed.join(shared.hint("shuffle_hash"), "_text", "left").withColumn("_cleaned", cleaned)
     count = lambda text: F.coalesce(F.size(F.filter(text_lines(text), lambda line: ~blank(line))), F.lit(0))
     kept = joined.withColumn("_cleaned", F.when(copied, F.col("text")).otherwise(F.col("_cleaned")))
