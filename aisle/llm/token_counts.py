@@ -69,12 +69,22 @@ class PrefixCounter:
         special = {token["content"] for token in spec["added_tokens"]}
         self.codec = ByteBpe({bytes(map(byte_of.__getitem__, token)): rank
                               for token, rank in spec["model"]["vocab"].items() if token not in special})
-        self.longest = max(map(len, self.codec.ranks))
+        self.endings = self._automaton()
         self.follows = lru_cache(maxsize=1 << 18)(self._stay_apart)
         self.counts_of_piece = lru_cache(maxsize=1 << 18)(self.piece_counts)
         self.tables = ChunkTables(self._plain_counts)
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
+    def _automaton(self):
+        """Finds all tokens that end at each byte; bytes stand as characters."""
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for token in self.codec.ranks:
+            automaton.add_word(token.decode("latin-1"), token)
+        automaton.make_automaton()
+        return automaton
+
     def _stay_apart(self, last: bytes, token: bytes) -> bool:
         """Whether ``token`` after ``last`` is encoded as these two tokens."""
         ranks = self.codec.ranks
@@ -100,16 +110,16 @@ class PrefixCounter:
         A prefix ends with the only token that can follow the last token of
         the prefix before it, so its count is one more than that prefix's.
         """
-        content, ranks = piece.encode(), self.codec.ranks
+        content = piece.encode()
         counts, last = [0], [None]
-        follows, longest = self.follows, self.longest
-        for end in range(1, len(content) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = content[start:end]
-                if token in ranks and (not start or follows(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        follows = self.follows
+        for end, token in self.endings.iter(content.decode("latin-1")):
+            if end + 1 < len(counts):
+                continue
+            start = end + 1 - len(token)
+            if not start or follows(last[start], token):
+                counts.append(counts[start] + 1)
+                last.append(token)
         if len(content) == len(piece):
             return counts[1:]
         return [counts[end] for end in accumulate(len(character.encode()) for character in piece)]
@@ -152,6 +162,12 @@ class PrefixCounter:
         return self.prefix_table(text).tolist()
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(content: str) -> PrefixCounter:
+    """The counter of a vocabulary; a worker keeps it, and the chunks it knows, from task to task."""
+    return PrefixCounter(content)
+
+
 def fitting_chars(table: Column, budget: int | Column) -> Column:
     """Characters of the longest prefix of at most ``budget`` tokens, from a column of prefix tables."""
     places = F.transform(table, lambda n, i: F.when(n <= budget, i))
@@ -165,7 +181,7 @@ def count_and_fit(text: Column, content: str, budget: int, spark: SparkSession,
 
     @F.pandas_udf(columns)
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(shared.value)
+        counter = prefix_counter(shared.value)
         for texts in batches:
             rows = []
             for text in texts:
