@@ -24,15 +24,20 @@ from pyspark.sql import functions as F
 
 from aisle.llm.text import read_table, text_or_empty
 
+# Whatever is left open reaches to the end of the page, so each character is read once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title|object|canvas|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title|object|canvas|annotation(?:-xml)?)\b[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?<![:\w-])(?<!:\s)hidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr".split())
+             "strike strong sub sup time tt u var wbr "
+             # Formulas are part of their sentence.
+             "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup munder mover munderover "
+             "mstyle mspace mpadded menclose mtable mtr mtd mmultiscripts".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first ends an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -46,12 +51,17 @@ BOILERPLATE_NAMES = set(
     "notices alert newsletter subscribe subscription signup login search comment comments commentlist disqus reply "
     "replies respond related recommended share sharing social widget popup modal overlay toolbar pagination pager "
     "masthead copyright disclaimer header".split())
+COMMENT_NAMES = set("comment comments commentlist disqus reply replies respond".split())
 CONTENT_NAMES = set("article articlebody main post story entry".split())
 
 CERTAIN = 1000
 # What a named region or form costs a block inside, at most and for all text being elsewhere.
 REGION_COST, ELSEWHERE_COST = 60, 100
+# Readers may write more than the author: with this much text elsewhere, comments cost as much as a region can.
+ARTICLE_CHARS = 140
 NEAR = 6
+# Deeper elements count as parts of the one around them, so that a page that closes nothing stays cheap.
+DEEPEST = 100
 
 
 @dataclass
@@ -62,6 +72,7 @@ class Element:
     content: bool
     boilerplate: bool
     region: bool
+    comments: bool
 
 
 @dataclass
@@ -73,6 +84,16 @@ class Block:
     path: list[Element]
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether attributes, not the words in them, keep an element from being shown."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "display" not in lower:
+        return False
+    found = {match[1]: match[2] or match[3] or match[4] or "" for match in ATTRIBUTE.finditer(lower)}
+    return ("hidden" in found or found.get("aria-hidden", "").strip() == "true"
+            or "display:none" in "".join(found.get("style", "").split()))
+
+
 def _open(tag: str, attributes: str, parent: Element | None) -> Element:
     names = {part for match in NAMES.finditer(attributes) for value in match.groups() if value
              for part in re.split(r"[\s_-]+", value.lower())} if attributes and tag not in ("html", "body") else set()
@@ -80,9 +101,9 @@ def _open(tag: str, attributes: str, parent: Element | None) -> Element:
     # Inside an article, a header holds its title.
     region = tag in FORM_TAGS or bool(names & BOILERPLATE_NAMES - ({"header"} if inside else set()))
     certain = tag in BOILERPLATE_TAGS and not (tag == "header" and inside)
-    boilerplate = bool(parent and parent.boilerplate) or certain or bool(HIDDEN.search(attributes))
+    boilerplate = bool(parent and parent.boilerplate) or certain or is_hidden(attributes)
     content = tag in CONTENT_TAGS or not region and (inside or bool(names & CONTENT_NAMES))
-    return Element(tag, content, boilerplate, region)
+    return Element(tag, content, boilerplate, region, bool(names & COMMENT_NAMES))
 
 
 def blocks(html: str) -> list[Block]:
@@ -90,7 +111,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     stack: list[Element] = []
     parts: list[str] = []
-    linked = links = 0
+    linked = links = deeper = 0
 
     def end_block() -> None:
         nonlocal linked
@@ -117,7 +138,9 @@ def blocks(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         end_block()
-        if match[2]:
+        if match[2] and deeper:
+            deeper -= 1
+        elif match[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
@@ -125,7 +148,10 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID:
             if stack and (stack[-1].tag == "p" or stack[-1].tag in CLOSED_BY.get(tag, ())):
                 stack.pop()
-            stack.append(_open(tag, match[4], stack[-1] if stack else None))
+            if len(stack) == DEEPEST:
+                deeper += 1
+            else:
+                stack.append(_open(tag, match[4], stack[-1] if stack else None))
     parts.append(html[at:])
     end_block()
     return found
@@ -135,19 +161,26 @@ def in_boilerplate(block: Block) -> bool:
     return bool(block.path and block.path[-1].boilerplate)
 
 
+def is_link(block: Block) -> bool:
+    return 2 * block.linked > len(block.text)
+
+
 def region_costs(found: list[Block]) -> dict[int, int]:
     """What each named region or form, by its ``id()``, speaks against the blocks inside.
 
     It grows with the share of the page's text, links left out, that stands elsewhere.
     """
-    total, inside = 0, {}
+    total, inside, comments = 0, {}, set()
     for block in found:
         size = 0 if in_boilerplate(block) else len(block.text) - min(block.linked, len(block.text))
         total += size
         for element in block.path:
             if element.region:
                 inside[id(element)] = inside.get(id(element), 0) + size
-    return {key: min(REGION_COST, ELSEWHERE_COST * (total - size) // max(1, total)) for key, size in inside.items()}
+                if element.comments:
+                    comments.add(id(element))
+    return {key: REGION_COST if key in comments and total - size >= ARTICLE_CHARS else
+            min(REGION_COST, ELSEWHERE_COST * (total - size) // max(1, total)) for key, size in inside.items()}
 
 
 def gain(block: Block, costs: dict[int, int]) -> int:
@@ -167,12 +200,14 @@ def gain(block: Block, costs: dict[int, int]) -> int:
 def tie(a: Block, b: Block) -> int:
     """The strength of the edge between neighbours: less with every step between them in the tree.
 
-    A region that is boilerplate as a whole says nothing about what is around it.
+    A region that is boilerplate as a whole says nothing about what is around
+    it, and a mere link little about the paragraph beside it.
     """
     if in_boilerplate(a) or in_boilerplate(b):
         return 0
     shared = sum(1 for x, y in zip(a.path, b.path) if x is y)
-    return max(0, NEAR - (len(a.path) + len(b.path) - 2 * shared))
+    strength = max(0, NEAR - (len(a.path) + len(b.path) - 2 * shared))
+    return min(strength, 1) if is_link(a) != is_link(b) else strength
 
 
 def minimum_cut(gains: list[int], edges: list[tuple[int, int, int]]) -> set[int]:
