@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aisle.operators.files import write_table
 from aisle.operators.listings import listing_items
+from aisle.operators.loading import scan_product_folder
 from aisle.operators.sequences import earlier_greatest, running_within_key, runs_of_places
 from aisle.plans.listings import utc_date
 from aisle.session import work_path
@@ -111,3 +112,48 @@ def category_revenue_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
                    .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("revenue")))
     return per_product.groupBy("week", "category_id").agg(
         F.count("*").alias("products"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+
+
+def staged_price_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each staged product's price was still current when its file was written.
+
+    Observations and staged rows of a product are put in one order of time, and
+    each staged row takes the last observation before it, so no pair is formed.
+    At the same moment the staged row comes first.
+    """
+    files = T.product_files(spark, data_dir)
+    staged = (scan_product_folder(files).filter(F.col("id").isNotNull())
+              .join(files.select("file_name", "modified_at"), "file_name")
+              .select("id", F.col("modified_at").alias("moment"), "file_name", F.col("item_pos").cast("int"), "price"))
+    observed = _items(spark, data_dir).filter(F.col("id").isNotNull() & F.col("price").isNotNull()).select(
+        "id", F.col("fetched_at").alias("moment"), F.struct("fetched_at", "capture_id", "item_pos", "price").alias("seen"))
+    both = staged.unionByName(observed, allowMissingColumns=True).withColumn("is_seen", F.col("seen").isNotNull())
+    rows = earlier_greatest(both, "id", ["moment", "is_seen"], "seen").filter(~F.col("is_seen"))
+    return rows.select("file_name", "item_pos", "id", "price", F.col("earlier.price").alias("observed_price"),
+                       F.col("earlier.fetched_at").alias("observed_at"),
+                       (F.col("price") == F.col("earlier.price")).alias("up_to_date"))
+
+
+def crawl_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """The crawl runs behind the captures, cut where nothing was fetched for over ``pause_minutes``.
+
+    A pause of exactly that length doesn't end a session.  Captures are first
+    merged into sessions within each day.  What is left is
+    one row for each session and day; pieces that midnight cut in two are joined.
+    """
+    columns = ["capture_id", "fetched_at", "ingested_at", "status"]
+    captures = (T.category_captures(spark, data_dir).select(F.lit("category").alias("stage"), *columns)
+                .union(T.listing_captures(spark, data_dir).select(F.lit("listing"), *columns))
+                .dropDuplicates(["stage", "capture_id"]))
+    failed = F.col("status").isNull() | (F.col("status") != 200)
+    pieces = (captures.groupBy("stage", utc_date(F.col("fetched_at")).alias("day"), F.session_window("fetched_at", f"{pause_minutes} minutes"))
+              .agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"),
+                   F.max("ingested_at").alias("stored_at"), F.count("*").alias("captures"), F.count_if(failed).alias("failed")))
+    in_stage = Window.partitionBy("stage").orderBy("started_at")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_stage))
+    starts = F.coalesce(pause > pause_minutes * 60_000_000, F.lit(True)).cast("bigint")
+    numbered = pieces.withColumn("starts", starts).withColumn(
+        "session", F.sum("starts").over(in_stage.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("stage", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max("stored_at").alias("stored_at"),
+        F.sum("captures").alias("captures"), F.sum("failed").alias("failed"))

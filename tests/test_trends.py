@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisle.operators.listings import listing_items
+from aisle.operators.loading import scan_product_folder
 from aisle.operators.sequences import runs_of_places
 from aisle.plans import trends
 from aisle.sources import tables as T
@@ -137,3 +138,46 @@ def test_count_that_drops_and_recovers_sells_nothing(spark, tmp_path):
     sold = [(2, 50), (3, 10), (4, 50), (5, 53)]
     data = write_listings(spark, tmp_path, [listing(day, [(1, 2, n, 7)]) for day, n in sold])
     assert [tuple(r) for r in trends.category_revenue_weekly(spark, data).collect()] == [(dt.date(2026, 3, 2), 7, 1, 3, 6.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staged_prices_against_all_earlier_observations(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    seen, modified = defaultdict(list), {r["file_name"]: r["modified_at"] for r in T.product_files(spark, data).collect()}
+    for r in observed(spark, data):
+        if r["price"] is not None:
+            seen[r["id"]].append((r["fetched_at"], r["price"]))
+    want = set()
+    for r in scan_product_folder(T.product_files(spark, data)).filter("id is not null").collect():
+        at, price = max((s for s in enumerate(seen[r["id"]]) if s[1][0] < modified[r["file_name"]]), default=(0, (None, None)))[1]
+        current = None if price is None or r["price"] is None else price == r["price"]
+        want.add((r["file_name"], r["item_pos"], r["id"], r["price"], price, at, current))
+    rows = trends.staged_price_freshness(spark, data).collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sessions_equal_a_scan_in_time_order(spark, data_root, folder):
+    data, want = os.path.join(data_root, folder), set()
+    for stage, read in (("category", T.category_captures), ("listing", T.listing_captures)):
+        captures = {r["capture_id"]: r for r in read(spark, data).collect()}
+        sessions = []
+        for r in sorted(captures.values(), key=lambda r: r["fetched_at"]):
+            if not sessions or r["fetched_at"] - sessions[-1][-1]["fetched_at"] > dt.timedelta(minutes=30):
+                sessions.append([])
+            sessions[-1].append(r)
+        want |= {(stage, i, own[0]["fetched_at"], own[-1]["fetched_at"], max(r["ingested_at"] for r in own), len(own),
+                  sum(r["status"] != 200 for r in own)) for i, own in enumerate(sessions, 1)}
+    assert {tuple(r) for r in trends.crawl_sessions(spark, data).collect()} == want
+
+
+def test_session_borders(spark, tmp_path):
+    """A session runs past midnight; a pause of exactly 30 minutes doesn't end it, a longer one does."""
+    start = dt.datetime(2026, 3, 1, 23, 45)
+    moments = [start + dt.timedelta(minutes=m) for m in (0, 30, 60)] + [start + dt.timedelta(minutes=90, microseconds=1)]
+    rows = [(i, "u", moment, moment, 200, "") for i, moment in enumerate(moments)]
+    captures = spark.createDataFrame(rows, T.INPUT_SCHEMAS["listing_captures"])
+    captures.write.parquet(f"{tmp_path}/listing_captures.parquet")
+    captures.limit(0).write.parquet(f"{tmp_path}/category_captures.parquet")
+    found = trends.crawl_sessions(spark, str(tmp_path)).orderBy("session").collect()
+    assert [(r["started_at"], r["captures"]) for r in found] == [(moments[0], 3), (moments[3], 1)]
