@@ -172,14 +172,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     rest = [name for name in docs.columns if name not in {"text", *added}]
-    parts = stored(docs.select(*rest, F.monotonically_increasing_id().alias("_row"), scored(docs["text"]).alias("s"))
-                   .select(*rest, "_row", "s.*"))
+    # Other columns travel in one struct, so that none can clash with those of the parts.
+    parts = stored(docs.select(F.struct(F.lit(True).alias("_is_row"), *rest).alias("own"),
+                               F.monotonically_increasing_id().alias("_row"), scored(docs["text"]).alias("part"))
+                   .select("own", "_row", "part.*"))
     rare = (parts.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_part")))
     word_part = F.col("word_part") + F.coalesce("rare_part", F.lit(0.0))
     unit = float(np.log10(tokens + ADDED * (words + 1)))
     return parts.join(rare, "_row", "left").select(
-        *rest, "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        *[F.col("own")[name].alias(name) for name in rest], "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (word_part - F.col("n_tokens") * unit).alias("base_score"),
         (word_part + F.col("class_part")).alias("score"))
 

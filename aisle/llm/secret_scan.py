@@ -9,9 +9,7 @@ a provider's own key format are reported only if they look live.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.llm.text import read_table, stored, text_or_empty
@@ -27,36 +25,42 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS]
 BASE_KINDS = 3
-SPAN = "array<struct<start:int,kind:int,end:int,item:bigint>>"
+MATCH = "array<struct<kind:int,number:int,gap:int,length:int,item:bigint>>"
 # A secret that more distinct owners than this have is taken for a copied example.
 MAX_OWNERS = 3
 # So is one in more distinct repositories than this, even if they have one owner or none.
 MAX_REPOSITORIES = 20
 
 
-def find_spans(text: Column, kind: int) -> Column:
-    """The matches of one kind, in code points, with a hash of each secret.
+def find_matches(text: Column, kind: int) -> Column:
+    """The matches of one kind in order: the code points since the match before and in it, and its secret's hash.
 
-    The text between matches and the matches themselves give the positions.
+    ``item`` is null where the secret is too short.
     """
     _, pattern, group, least = PATTERNS[kind]
     regex = F.lit(pattern)
-    matches = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.char_length).alias("length"),
-        F.regexp_extract_all(text, regex, F.lit(group)).alias("secret"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    matches = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
+                           F.regexp_extract_all(text, regex, F.lit(group)).alias("secret"),
+                           F.split(text, pattern, -1).alias("gap"))
+
+    def measured(match: Column, number: Column) -> Column:
+        long_enough = F.char_length(match["secret"]) >= least
+        return F.struct(F.lit(kind).alias("kind"), number.alias("number"), F.char_length(match["gap"]).alias("gap"),
+                        F.char_length(match["match"]).alias("length"),
+                        F.when(long_enough, F.xxhash64(match["secret"])).alias("item"))
+
+    return F.when(text.rlike(pattern), F.transform(matches, measured)).otherwise(F.array().cast(MATCH))
 
-    def add(state: Column, match: Column) -> Column:
-        first = state["at"] + match["gap"]
-        end = first + F.coalesce(match["length"], F.lit(0))
-        span = F.struct(first.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        F.xxhash64(match["secret"]).alias("item"))
-        found = F.when(F.char_length(match["secret"]) >= least, F.concat(state["found"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
 
-    return (F.when(text.rlike(pattern), F.aggregate(matches, start, add, lambda state: state["found"]))
-            .otherwise(F.array().cast(SPAN)))
+def place_spans(matches: DataFrame) -> DataFrame:
+    """``matches`` with ``start`` and ``end`` in their text, without those that have no ``item``.
+
+    Lengths add up along each row's matches of a kind, so the time grows with their number.
+    """
+    so_far = Window.partitionBy("_row", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(so_far).cast("int")
+    return (matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+            .filter(F.col("item").isNotNull()))
 
 
 def count_places(candidates: DataFrame) -> DataFrame:
@@ -75,23 +79,19 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     and count once; other columns are left out.
     """
     text = text_or_empty(docs["text"])
-    spans = stored(docs.select(
+    found = stored(docs.select(
         "doc_id", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"),
-        F.xxhash64("text").alias("_text"),
-        F.array_sort(F.concat(*[find_spans(text, kind) for kind in range(len(PATTERNS))])).alias("spans")))
-    candidates = spans.select("owner", "repository", "_text", F.explode("spans.item").alias("item"))
-    places = (candidates.select("_text", "item").join(count_places(candidates), "item").groupBy("_text")
-              .agg(F.collect_set(F.struct("item", "owners", "repositories")).alias("_places")))
-
-    def judged(span: Column) -> Column:
-        place = F.get(F.filter("_places", lambda place: place["item"] == span["item"]), F.lit(0))
-        live = (place["owners"] <= max_owners) & (place["repositories"] <= max_repositories)
-        return (span.withField("owners", place["owners"]).withField("repositories", place["repositories"])
-                .withField("live", live))
-
-    return (spans.join(places, "_text", "left").withColumn("secrets", F.transform("spans", judged))
-            .select("doc_id", F.filter("secrets", lambda span: (span["kind"] < BASE_KINDS) | span["live"])
-                    .alias("secrets")))
+        F.monotonically_increasing_id().alias("_row"),
+        F.concat(*[find_matches(text, kind) for kind in range(len(PATTERNS))]).alias("matches")))
+    matches = found.select("owner", "repository", "_row", F.inline("matches"))
+    places = count_places(matches.filter(F.col("item").isNotNull()))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    spans = (place_spans(matches.drop("owner", "repository")).join(places, "item").withColumn("live", live)
+             .filter((F.col("kind") < BASE_KINDS) | F.col("live")))
+    span = F.struct("start", "kind", "end", "item", "owners", "repositories", "live")
+    secrets = spans.groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
+    return found.select("doc_id", "_row").join(secrets, "_row", "left").select(
+        "doc_id", F.coalesce("secrets", F.array().cast(secrets.schema["secrets"].dataType)).alias("secrets"))
 
 
 def span_names(spans: Column) -> Column:
