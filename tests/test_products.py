@@ -1,6 +1,7 @@
 import os
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from aisle.operators.listings import listing_items
@@ -66,19 +67,18 @@ def test_price_history_matches_a_sequential_scan(spark, data_root):
     assert got == want
 
 
-def test_scd2_versions_chain_without_gaps(spark, data_root):
-    data = os.path.join(data_root, "odd")
-    versions = products.product_scd2_history(spark, data).collect()
-    by_id = {}
-    for v in versions:
-        by_id.setdefault(v["id"], []).append(v)
-    for vs in by_id.values():
-        vs.sort(key=lambda v: v["version"])
-        assert [v["version"] for v in vs] == list(range(1, len(vs) + 1))
-        assert [v["is_current"] for v in vs] == [False] * (len(vs) - 1) + [True]
-        for a, b in zip(vs, vs[1:]):
-            assert a["valid_to"] == b["valid_from"]
-            assert (a["sku"], a["name"], a["price"]) != (b["sku"], b["name"], b["price"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scd2_versions_equal_a_scan_in_time_order(spark, data_root, folder):
+    data, versions = os.path.join(data_root, folder), {}
+    rows = listing_items(T.listing_captures(spark, data)).filter("id IS NOT NULL").collect()
+    for r in sorted(rows, key=lambda r: (r["fetched_at"], r["capture_id"], r["item_pos"])):
+        own, values = versions.setdefault(r["id"], []), (r["sku"], r["name"], r["price"])
+        if not own or own[-1][0] != values:
+            own.append((values, r["fetched_at"]))
+    want = {(i, n, *values, start, *((own[n][1], False) if n < len(own) else (None, True)))
+            for i, own in versions.items() for n, (values, start) in enumerate(own, 1)}
+    found = products.product_scd2_history(spark, data).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
 def test_running_sums_cross_chunks(spark):
