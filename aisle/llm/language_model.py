@@ -1,13 +1,14 @@
 """Scores texts with a hashed maximum-entropy language model.
 
-A word's probability is that of its class after the two words before it,
-times its share of the class.  Words fall into classes by a hash of their
-ending, so unseen words have one too.  The class model is a softmax over
-features of the context: the word before, the one before that (a skip), and a
-hash of both.  Contexts and classes are counted over the whole training
-corpus; gradient updates then run over the partitions of these counts.
-Single words are counted exactly, the frequent ones in a table that every
-task holds, the others by a join.
+A word's probability is that of its class after the classes of the two words
+before it, times its probability within the class after those words.  Words
+fall into classes by a hash of their ending, so unseen words have one too.
+The class model is a softmax over features of the context: the class before,
+the one before that (a skip), and a hash of both.  Contexts and classes are
+counted over the whole training corpus; gradient updates then run over the
+partitions of these counts.  Single words are counted exactly, the frequent
+ones in a table that every task holds, the others by a join; what the words
+before add to that comes from weights that grow with the corpus.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm.text import lower_words, read_table, stored
+from aisle.llm.text import lower_words, read_table, stored, text_or_empty
+from aisle.llm.word_weights import CLASS_SLOTS, CLASSES, END, SLOTS, context_gains, word_slot
 
-CLASSES = 64
 PAIR_FEATURES = 1024
 ADDED = 0.1
-END = b""
 # Words whose counts every task holds; all others are looked up by a join.
 FREQUENT_WORDS = 300_000
 UPDATES = 20
@@ -48,12 +48,6 @@ class WordClasses(dict):
         return value
 
 
-def word_class(word: Column) -> Column:
-    """The same class for a column of binary words."""
-    ending = F.when(F.octet_length(word) > 2, F.substring(word, -2, 2)).otherwise(word)
-    return F.crc32(ending) % CLASSES
-
-
 def cells(words: list[bytes], classes: WordClasses) -> np.ndarray:
     """Context and class of every word, as one number; ``words`` includes the end."""
     own = np.fromiter(map(classes.__getitem__, (END, END, *words)), np.int64, len(words) + 2)
@@ -145,12 +139,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     learned = docs.filter(training).select("text")
     counts = stored(count_words(learned))
-    by_class = {row["k"]: row for row in counts.groupBy(word_class(F.col("word")).alias("k")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    tokens = sum(row["n"] for row in by_class.values())
-    words = sum(row["words"] for row in by_class.values())
-    class_sums = np.array([by_class[k]["n"] + ADDED * (by_class[k]["words"] + 1) if k in by_class else ADDED
-                           for k in range(CLASSES)])
+    slots = counts.groupBy(word_slot(F.col("word")).alias("k")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    slot_counts, slot_words = (np.bincount(slots["k"].astype(int), slots[name].astype(int), SLOTS)
+                               for name in ("n", "words"))
+    tokens, words = int(slot_counts.sum()), int(slot_words.sum())
+    slot_sums = (slot_counts + ADDED * slot_words).reshape(CLASSES, CLASS_SLOTS)
+    class_sums = slot_sums.sum(axis=1) + ADDED
+    # The tenth of a count for words not seen is spread over the slots without words.
+    unseen = ADDED / np.maximum((slot_sums == 0).sum(axis=1, keepdims=True), 1)
+    shares = np.where(slot_sums == 0, unseen, slot_sums) / class_sums[:, None]
     weights = fit_classes(stored(count_contexts(learned)))
     model = (log_probabilities(weights, CONTEXT) / np.log(10) - np.log10(class_sums)).ravel()
     frequent = {bytes(row["word"]): row["n"]
@@ -172,18 +170,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     rest = [name for name in docs.columns if name not in {"text", *added}]
+    key = F.xxhash64(text_or_empty(F.col("text")))
     # Other columns travel in one struct, so that none can clash with those of the parts.
     parts = stored(docs.select(F.struct(F.lit(True).alias("_is_row"), *rest).alias("own"),
-                               F.monotonically_increasing_id().alias("_row"), scored(docs["text"]).alias("part"))
-                   .select("own", "_row", "part.*"))
+                               F.monotonically_increasing_id().alias("_row"), key.alias("_key"),
+                               scored(docs["text"]).alias("part"))
+                   .select("own", "_row", "_key", "part.*"))
+    gains = context_gains(docs.select("text", key.alias("_key"), F.coalesce(training, F.lit(False)).alias("learned")),
+                          slot_counts, shares.ravel())
     rare = (parts.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_part")))
     word_part = F.col("word_part") + F.coalesce("rare_part", F.lit(0.0))
     unit = float(np.log10(tokens + ADDED * (words + 1)))
-    return parts.join(rare, "_row", "left").select(
+    return parts.join(rare, "_row", "left").join(gains, "_key", "left").select(
         *[F.col("own")[name].alias(name) for name in rest], "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (word_part - F.col("n_tokens") * unit).alias("base_score"),
-        (word_part + F.col("class_part")).alias("score"))
+        (word_part + F.col("class_part") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
