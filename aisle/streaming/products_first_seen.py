@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aisle.operators.loading import first_wins
 from aisle.plans.upserts import product_observations
@@ -20,31 +19,21 @@ CANDIDATE_SCHEMA = ("ingested_at timestamp, capture_id bigint, item_pos int, "
 
 
 def first_seen_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write the batch's winners that beat what the table already holds.
+    """Write the batch's first row per id by (ingested_at, capture_id, item_pos).
 
-    Per id the batch's first row by (ingested_at, capture_id, item_pos) is a
-    candidate; it is kept when the id is new or when it comes before the
-    stored winner (a late-arriving earlier capture).
+    The stream's winners are among those of its batches, so a batch costs what
+    its own rows cost, however long the stream has run.
     """
     obs = product_observations(batch, keep=["capture_id", "fetched_at", "ingested_at"])
     winners = first_wins(obs.select(*ORDER, *PRODUCTS.fieldNames()), "id", ORDER)
-    current = first_seen_candidates(spark, root, before=batch_id).select(
-        "id", F.struct(*ORDER).alias("_held"))
-    better = (winners.join(current, "id", "left")
-              .filter(F.col("_held").isNull() | (F.struct(*ORDER) < F.col("_held")))
-              .drop("_held"))
-    write_batch(spark, better.select(*[c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]),
+    write_batch(spark, winners.select(*[c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]),
                 root, "products", batch_id)
 
 
-def first_seen_candidates(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    cands = read_batches(spark, root, "products", CANDIDATE_SCHEMA, before=before)
-    return first_wins(cands.drop("batch_id"), "id", ORDER)
-
-
 def first_seen_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current product table: per id the earliest written candidate."""
-    return first_seen_candidates(spark, root).select(*PRODUCTS.fieldNames())
+    """The current product table: per id the earliest row that any batch wrote."""
+    rows = read_batches(spark, root, "products", CANDIDATE_SCHEMA).drop("batch_id")
+    return first_wins(rows, "id", ORDER).select(*PRODUCTS.fieldNames())
 
 
 def stream_products_first_seen(spark: SparkSession, data_dir: str, root: str | None = None,
