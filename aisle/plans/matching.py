@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.functions.text import tokens
@@ -14,9 +10,8 @@ from aisle.operators.listings import latest_per, listing_items
 from aisle.session import checkpoint_dir, work_path
 from aisle.sources import tables as T
 
-HASH_FEATURES = 1 << 14
-# Names glue words together, so character 4-grams carry the category words too.
 CHAR_NGRAM = 4
+VOTES = 5  # categories that one feature of a name votes for
 JACCARD_MIN = 0.9
 
 
@@ -26,47 +21,56 @@ def _latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per(items, ["id"])
 
 
+def name_features(name: Column) -> Column:
+    """The distinct lower-case words of a name and its character 4-grams.
+
+    Shop names often glue two words together, so the 4-grams carry the
+    category words too.  Words begin with a space, which keeps them apart.
+    """
+    lower = F.lower(F.coalesce(name, F.lit("")))
+    words = F.transform(F.filter(F.split(lower, r"\s+"), lambda word: word != ""), lambda word: F.concat(F.lit(" "), word))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(lower) - CHAR_NGRAM + 1, F.lit(1)))
+    return F.array_distinct(F.concat(words, F.transform(starts, lambda i: F.substring(lower, i, CHAR_NGRAM))))
+
+
+def feature_votes(train: DataFrame) -> DataFrame:
+    """``feature``, ``category`` and ``vote``, learned from rows of ``features`` and ``label``.
+
+    A feature votes for a category by the share of its products that lie
+    there, times its inverse document frequency.  Each feature keeps the
+    categories it votes for most, so that a common one doesn't match them all.
+    """
+    total = train.count()
+    counts = (train.select(F.explode("features").alias("feature"), F.col("label").alias("category"))
+              .groupBy("feature", "category").agg(F.count("*").alias("n")))
+    found = F.sum("n").over(Window.partitionBy("feature"))
+    best = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n"), "category"))
+    return (counts.withColumn("vote", F.col("n") / found * F.log(F.lit(float(total)) / found)).withColumn("_rank", best)
+            .filter(F.col("_rank") <= VOTES).select("feature", "category", "vote"))
+
+
 def predict_leaf_category(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
-    """Predict each product's category from its name (multinomial naive Bayes).
+    """Predict each product's category from the words and character 4-grams of its name.
 
     Labels come from the primary category path of the product's latest
     listing; ids with ``id % holdout_mod == 0`` are held out of training.
-    Features are the lower-case words of the name and its character
-    4-grams (shop names often glue two words together), hashed and weighted
-    by inverse document frequency; Spark ML's naive Bayes trains with one
-    aggregation over the labelled rows.
+    What is learned is a table of votes, joined with the names and summed, so
+    its size is no matter of the driver's memory.  A name without any known
+    feature gets the most common category.
     """
     latest = _latest_products(spark, data_dir).select(
-        "id", F.coalesce("name", F.lit("")).alias("name"),
-        F.col("category_id").try_cast("bigint").alias("label"))
-    # Fitting passes over the data several times; materialise it once.
+        "id", F.col("category_id").try_cast("bigint").alias("label"), name_features(F.col("name")).alias("features"))
+    # Learning and scoring both read the data; materialise it once.
     checkpoint_dir(spark)
     data = latest.withColumn("held_out", F.col("id") % holdout_mod == 0).checkpoint()
     train = data.filter(F.col("label").isNotNull() & ~F.col("held_out"))
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"\s+", toLowercase=True),
-        RegexTokenizer(inputCol="name", outputCol="chars", pattern="", toLowercase=True,
-                       minTokenLength=0),
-        NGram(n=CHAR_NGRAM, inputCol="chars", outputCol="grams"),
-        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=HASH_FEATURES),
-        HashingTF(inputCol="grams", outputCol="gram_tf", numFeatures=HASH_FEATURES),
-        VectorAssembler(inputCols=["word_tf", "gram_tf"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial",
-                   smoothing=0.1),
-    ])
-    model = pipeline.fit(train)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
-                             labels=model.stages[0].labels)
-    scored = to_label.transform(
-        model.transform(data.withColumn("label", F.coalesce("label", F.lit(-1)))))
-    return scored.select(
-        "id",
-        F.when(F.col("label") >= 0, F.col("label")).alias("label"),
-        "held_out",
-        F.col("predicted_label").try_cast("bigint").alias("predicted_category"))
+    common = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    sums = (data.select("id", F.explode("features").alias("feature")).join(feature_votes(train), "feature")
+            .groupBy("id", "category").agg(F.round(F.sum("vote"), 9).alias("votes")))
+    chosen = sums.groupBy("id").agg(F.max(F.struct("votes", (-F.col("category")).alias("least"))).alias("best"))
+    return data.join(chosen, "id", "left").select(
+        "id", "label", "held_out",
+        F.coalesce(-F.col("best.least"), F.lit(common and common["label"]).cast("bigint")).alias("predicted_category"))
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:

@@ -90,3 +90,13 @@ def test_name_classifier_quality(spark, data_root):
     held = [r for r in rows if r["held_out"] and r["label"] is not None]
     assert len(held) >= 1000
     assert sum(r["label"] == r["predicted_category"] for r in held) >= 0.6 * len(held)
+
+
+def test_votes_of_names(spark):
+    """Small names made up for the test: each feature votes by its share and rarity."""
+    rows = [("red shoe", 1), ("red shoe", 1), ("red hat", 2), ("", 3)]
+    train = spark.createDataFrame(rows, "name string, label long").withColumn("features", matching.name_features(F.col("name")))
+    votes = {(r["feature"], r["category"]): r["vote"] for r in matching.feature_votes(train).collect()}
+    assert math.isclose(votes[" red", 1], 2 / 3 * math.log(4 / 3)) and math.isclose(votes[" red", 2], math.log(4 / 3) / 3)
+    assert math.isclose(votes[" hat", 2], math.log(4)) and (" hat", 1) not in votes
+    assert math.isclose(votes["", 3], math.log(4))
