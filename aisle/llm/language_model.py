@@ -30,6 +30,7 @@ ADDED = 0.1
 # Words whose counts every task holds; all others are looked up by a join.
 FREQUENT_WORDS = 300_000
 UPDATES = 20
+FIT_PARTITIONS = 4
 CONTEXT = np.arange(CLASSES * CLASSES)
 # Rows of the weight matrix that are active in each context: bias, word before, skip, both.
 FEATURES = np.column_stack([
@@ -98,32 +99,38 @@ def log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def class_sums(contexts: DataFrame, weights: np.ndarray | None = None) -> np.ndarray:
+    """How often each class follows each feature in ``contexts``, or is expected to by ``weights``."""
+    shared = contexts.sparkSession.sparkContext.broadcast(weights)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((WEIGHT_ROWS, CLASSES))
+        for batch in batches:
+            context, n = batch["context"].to_numpy(), np.stack(batch["n"].to_numpy())
+            if shared.value is not None:
+                n = np.exp(log_probabilities(shared.value, context)) * n.sum(axis=1, keepdims=True)
+            for feature in FEATURES[context].T:
+                np.add.at(sums, feature, n)
+        yield pd.DataFrame({"sums": [sums.tobytes()]})
+
+    rows = contexts.mapInPandas(summed, "sums binary").collect()
+    shared.unpersist()
+    return sum((np.frombuffer(row["sums"]) for row in rows), np.zeros(WEIGHT_ROWS * CLASSES)).reshape(-1, CLASSES)
+
+
 def fit_classes(contexts: DataFrame, updates: int = UPDATES) -> np.ndarray:
     """The weights of the class model, by gradient updates over all ``contexts``.
 
-    Each update sums the classes seen and expected under the weights so far,
-    per feature and partition, and moves the weights by their difference.
+    Each update sums the classes expected under the weights so far, per
+    feature and partition, and moves the weights by the difference to those
+    seen.  There are at most ``CLASSES ** 2`` contexts however large the corpus
+    is, so few partitions do, and few sums reach the driver in each update.
     """
-    weights = np.zeros((WEIGHT_ROWS, CLASSES))
-    spark = contexts.sparkSession
+    contexts = stored(contexts.repartition(FIT_PARTITIONS))
+    seen, weights = class_sums(contexts), np.zeros((WEIGHT_ROWS, CLASSES))
     for _ in range(updates):
-        shared = spark.sparkContext.broadcast(weights)
-
-        def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen, expected = np.zeros((2, WEIGHT_ROWS, CLASSES))
-            for batch in batches:
-                context, n = batch["context"].to_numpy(), np.stack(batch["n"].to_numpy())
-                model = np.exp(log_probabilities(shared.value, context)) * n.sum(axis=1, keepdims=True)
-                for feature in FEATURES[context].T:
-                    np.add.at(seen, feature, n)
-                    np.add.at(expected, feature, model)
-            yield pd.DataFrame({"seen": [seen.tobytes()], "expected": [expected.tobytes()]})
-
-        rows = contexts.mapInPandas(gradient, "seen binary, expected binary").collect()
-        seen, expected = (sum((np.frombuffer(row[i]) for row in rows), np.zeros(weights.size)).reshape(weights.shape)
-                          for i in (0, 1))
+        expected = class_sums(contexts, weights)
         weights = weights + (seen - expected) / (np.maximum(seen, expected) + 1) / FEATURES.shape[1] * 2
-        shared.unpersist()
     return weights
 
 
@@ -140,8 +147,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.filter(training).select("text")
     counts = stored(count_words(learned))
     slots = counts.groupBy(word_slot(F.col("word")).alias("k")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    slot_counts, slot_words = (np.bincount(slots["k"].astype(int), slots[name].astype(int), SLOTS)
+        F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    slot_counts, slot_words = (np.bincount(slots["k"].to_numpy(), slots[name].to_numpy(), SLOTS)
                                for name in ("n", "words"))
     tokens, words = int(slot_counts.sum()), int(slot_words.sum())
     slot_sums = (slot_counts + ADDED * slot_words).reshape(CLASSES, CLASS_SLOTS)
@@ -149,16 +156,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     # The tenth of a count for words not seen is spread over the slots without words.
     unseen = ADDED / np.maximum((slot_sums == 0).sum(axis=1, keepdims=True), 1)
     shares = np.where(slot_sums == 0, unseen, slot_sums) / class_sums[:, None]
-    weights = fit_classes(stored(count_contexts(learned)))
+    weights = fit_classes(count_contexts(learned))
     model = (log_probabilities(weights, CONTEXT) / np.log(10) - np.log10(class_sums)).ravel()
-    frequent = {bytes(row["word"]): row["n"]
-                for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toLocalIterator()}
+    # As columns, these words take a fraction of the driver's memory that a dictionary or rows would.
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     shared = spark.sparkContext.broadcast((model, frequent))
 
     @F.pandas_udf("n_tokens long, n_frequent long, word_part double, class_part double, rare array<binary>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, frequent = shared.value
-        logs, classes = {word: np.log10(n + ADDED) for word, n in frequent.items()}, WordClasses()
+        logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + ADDED).tolist()))
+        classes = WordClasses()
         for texts in batches:
             rows = []
             for text in texts:
