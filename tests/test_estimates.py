@@ -100,3 +100,11 @@ def test_votes_of_names(spark):
     assert math.isclose(votes[" red", 1], 2 / 3 * math.log(4 / 3)) and math.isclose(votes[" red", 2], math.log(4 / 3) / 3)
     assert math.isclose(votes[" hat", 2], math.log(4)) and (" hat", 1) not in votes
     assert math.isclose(votes["", 3], math.log(4))
+
+
+def test_tasks_of_names_grow_with_the_catalog(spark):
+    """Names made up for the test, all with one word in common; no task gets many more features than its share."""
+    names = spark.range(40_000).select(F.col("id").alias("label"), F.array(F.lit(" shoe"), *[
+        F.concat(F.lit(f"{i} "), F.col("id").cast("string")) for i in range(29)]).alias("features"))
+    sizes = [r["count"] for r in matching.feature_votes(names).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 6 and max(sizes) <= matching.TASK_FEATURES * 1.1
