@@ -49,9 +49,20 @@ class WordClasses(dict):
         return value
 
 
-def cells(words: list[bytes], classes: WordClasses) -> np.ndarray:
-    """Context and class of every word, as one number; ``words`` includes the end."""
-    own = np.fromiter(map(classes.__getitem__, (END, END, *words)), np.int64, len(words) + 2)
+class WordPlaces(dict):
+    """The place of each frequent word; for all others a negative number that tells the class."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1 - crc32(word[-2:]) % CLASSES
+
+
+def numbers(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """What ``known`` gives for each word."""
+    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+
+def cells(own: np.ndarray) -> np.ndarray:
+    """Context and class of every word from the third on, as one number; ``own`` has the words' classes."""
     return (own[1:-1] * CLASSES + own[:-2]) * CLASSES + own[2:]
 
 
@@ -80,8 +91,7 @@ def count_contexts(texts: DataFrame) -> DataFrame:
         classes, total = WordClasses(), np.zeros(CLASSES ** 3, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found = cells([*lower_words(text), END], classes)
-                np.add.at(total, found, 1)
+                np.add.at(total, cells(numbers([END, END, *lower_words(text), END], classes)), 1)
         table = total.reshape(-1, CLASSES)
         seen = np.flatnonzero(table.any(axis=1))
         if len(seen):
@@ -165,15 +175,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     @F.pandas_udf("n_tokens long, n_frequent long, word_part double, class_part double, rare array<binary>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, frequent = shared.value
-        logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + ADDED).tolist()))
-        classes = WordClasses()
+        words = frequent["word"].to_pylist()
+        places = WordPlaces(zip(words, range(len(words))))
+        # The last values are those of other words, whose places count from the end.
+        logs = np.append(np.log10(frequent["n"].to_numpy() + ADDED), np.zeros(CLASSES))
+        classes = np.append(numbers(words, WordClasses()), np.arange(CLASSES)[::-1])
         for texts in batches:
             rows = []
             for text in texts:
-                words = [*lower_words(text), END]
-                known = [logs[word] for word in words if word in logs]
-                rare = [word for word in words if word not in logs] if len(known) < len(words) else []
-                rows.append((len(words), len(known), sum(known), model[cells(words, classes)].sum(), rare))
+                words = [END, END, *lower_words(text), END]
+                place = numbers(words, places)
+                rare = [words[i] for i in np.flatnonzero(place[2:] < 0) + 2]
+                rows.append((len(words) - 2, len(words) - 2 - len(rare), logs[place[2:]].sum(),
+                             model[cells(classes[place])].sum(), rare))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "word_part", "class_part", "rare"])
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
