@@ -24,6 +24,13 @@ def nodes(spark, data):
     return _crawl_model(pages, T.category_captures(spark, data).collect())
 
 
+def _child_id(value):
+    """A JSON integer or a string of digits within 64 bits, else None."""
+    if isinstance(value, str) and re.fullmatch("[0-9]+", value):
+        value = int(value)
+    return value if type(value) is int and -2**63 <= value < 2**63 else None
+
+
 def _children(spark, data):
     """Clean child rows of the chosen response per parent: {parent: [(id, name, leaf)]}."""
     chosen = {}
@@ -38,10 +45,10 @@ def _children(spark, data):
             continue
         data_ = doc.get("data", [])
         if not isinstance(data_, list) or any(
-                not isinstance(e, dict) or type(e.get("id")) is not int or e.get("name") is None
+                not isinstance(e, dict) or _child_id(e.get("id")) is None or e.get("name") is None
                 for e in data_):
             continue
-        out[key] = [(e["id"], e["name"], e.get("is_leaf", False)) for e in data_]
+        out[key] = [(_child_id(e["id"]), e["name"], e.get("is_leaf", False)) for e in data_]
     return out
 
 

@@ -190,6 +190,13 @@ def _listing_outcome(r):
     return "ok", len(items)
 
 
+def _child_id(value):
+    """A JSON integer or a string of digits within 64 bits, else None."""
+    if isinstance(value, str) and re.fullmatch("[0-9]+", value):
+        value = int(value)
+    return value if type(value) is int and -2**63 <= value < 2**63 else None
+
+
 def _category_outcome(r):
     if r["status"] is None:
         return "no_response"
@@ -203,8 +210,7 @@ def _category_outcome(r):
     if "data" in doc and not isinstance(doc["data"], list):
         return "not_list"
     for it in doc.get("data", []):
-        if (not isinstance(it, dict) or not isinstance(it.get("id"), int) or isinstance(it.get("id"), bool)
-                or it.get("name") is None):
+        if (not isinstance(it, dict) or _child_id(it.get("id")) is None or it.get("name") is None):
             return "bad_item"
     return "ok"
 
